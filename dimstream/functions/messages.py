@@ -49,9 +49,12 @@ def decode_event(text: Column) -> Column:
     )
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), with_status: bool = False
+) -> DataFrame:
     """One row per message: the ``keep`` columns, ``arrived_at`` (the broker
-    timestamp), the four event columns and their UTC ``date``.
+    timestamp), the four event columns and their UTC ``date``; with
+    ``with_status`` also a boolean ``decoded``.
 
     ``messages`` needs a binary or string ``value`` and a ``timestamp``
     column, as a Kafka source or the stored topic table provides.
@@ -67,6 +70,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
         "arrived_at",
         *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS],
         utc_date(F.col("_e")["event_timestamp"]).alias("date"),
+        *([F.col("_e")["ok"].alias("decoded")] if with_status else []),
     )
 
 
