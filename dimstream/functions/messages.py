@@ -28,25 +28,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def decode_event(text: Column) -> Column:
-    """Struct ``<ok, event_id, user_id, event_type, event_timestamp>``.
-
-    ``ok`` is false when the text is NULL or cannot be decoded; the event
-    fields are then NULL.
-    """
-    variant, is_object = J.parse_object(text)
-    event_id, ok_id = J.text_field(variant, "event_id")
-    user_id, ok_user = J.text_field(variant, "user_id")
-    event_type, ok_type = J.text_field(variant, "event_type")
-    ts, ok_ts = J.timestamp_field(variant, "event_timestamp")
-    ok = is_object & J.all_true([ok_id, ok_user, ok_type, ok_ts])
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, event_id).alias("event_id"),
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, event_type).alias("event_type"),
-        F.when(ok, ts).alias("event_timestamp"),
-    )
+EVENT_FIELDS = (
+    J.JsonField("event_id", "$.event_id", "text"),
+    J.JsonField("user_id", "$.user_id", "text"),
+    J.JsonField("event_type", "$.event_type", "text"),
+    J.JsonField("event_timestamp", "$.event_timestamp", "timestamp"),
+)
 
 
 def decode_messages(
@@ -59,41 +46,27 @@ def decode_messages(
     ``messages`` needs a binary or string ``value`` and a ``timestamp``
     column, as a Kafka source or the stored topic table provides.
     """
-    text = F.col("value").cast("string")
-    decoded = messages.select(
-        *keep,
-        F.col("timestamp").alias("arrived_at"),
-        decode_event(text).alias("_e"),
-    )
+    base = messages.select(*keep, F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("__text"))
+    decoded = J.read_json_fields(base, "__text", EVENT_FIELDS, ok="decoded")
     return decoded.select(
         *keep,
         "arrived_at",
-        *[F.col("_e")[c].alias(c) for c in EVENT_COLUMNS],
-        utc_date(F.col("_e")["event_timestamp"]).alias("date"),
-        *([F.col("_e")["ok"].alias("decoded")] if with_status else []),
+        *EVENT_COLUMNS,
+        utc_date(F.col("event_timestamp")).alias("date"),
+        *(["decoded"] if with_status else []),
     )
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, with the reason ``null_value`` or
     ``malformed`` and the value as text for inspection or replay."""
-    text = F.col("value").cast("string")
-    return (
-        messages.select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("arrived_at"),
-            text.alias("value_text"),
-            decode_event(text)["ok"].alias("_ok"),
-        )
-        .where(~F.col("_ok"))
-        .select(
-            "partition",
-            "offset",
-            "arrived_at",
-            "value_text",
-            F.when(F.col("value_text").isNull(), F.lit("null_value")).otherwise(F.lit("malformed")).alias("reason"),
-        )
+    base = messages.select(
+        "partition", "offset", F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value_text")
+    )
+    checked = J.read_json_fields(base, "value_text", EVENT_FIELDS, ok="decoded")
+    reason = F.when(F.col("value_text").isNull(), F.lit("null_value")).otherwise(F.lit("malformed"))
+    return checked.where(~F.col("decoded")).select(
+        "partition", "offset", "arrived_at", "value_text", reason.alias("reason")
     )
 
 

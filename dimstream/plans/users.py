@@ -24,34 +24,31 @@ USER_SUFFIX = ".json"
 KEY = "user_id"
 
 
-def parse_user_record(line) -> F.Column:
-    """Struct of the typed user columns plus ``corrupt_record``."""
-    variant, is_object = J.parse_object(line)
-    user_id, ok_user = J.text_field(variant, "user_id")
-    country, ok_country = J.text_field(variant, "country_code")
-    created, ok_created = J.timestamp_field(variant, "created_at")
-    dev, dev_present, ok_dev = J.object_field(variant, "device")
-    os_, ok_os = J.text_field(dev, "os", numbers_as_text=False)
-    version, ok_version = J.int_field(dev, "version")
-    dev_ok = ok_dev & (~dev_present | (ok_os & ok_version))
-    ok = is_object & J.all_true([ok_user, ok_country, ok_created, dev_ok])
-    device = F.when(dev_present, F.struct(os_.alias("os"), version.alias("version")))
-    return F.struct(
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, created).alias("created_at"),
-        F.when(ok, country).alias("country_code"),
-        F.when(ok, device).alias("device"),
-        F.when(~ok, line).alias("corrupt_record"),
-    )
+USER_FIELDS = (
+    J.JsonField("user_id", "$.user_id", "text"),
+    J.JsonField("created_at", "$.created_at", "timestamp"),
+    J.JsonField("country_code", "$.country_code", "text"),
+    J.JsonField("__device", "$.device", "object"),
+    J.JsonField("__os", "$.device.os", "string"),
+    J.JsonField("__version", "$.device.version", "int"),
+)
 
 
 def parse_user_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Typed rows ``(file_path, line_no, user_id, created_at, country_code,
     device, corrupt_record)`` for already selected, non-blank lines; with
     ``keep_line`` the raw ``line`` is kept as well."""
-    extra = ["line"] if keep_line else []
-    return lines.select("file_path", "line_no", *extra, parse_user_record(F.col("line")).alias("_u")).select(
-        "file_path", "line_no", "_u.*", *extra
+    parsed = J.read_json_fields(lines.select("file_path", "line_no", "line"), "line", USER_FIELDS, ok="__ok")
+    device = F.when(F.col("__device"), F.struct(F.col("__os").alias("os"), F.col("__version").alias("version")))
+    return parsed.select(
+        "file_path",
+        "line_no",
+        "user_id",
+        "created_at",
+        "country_code",
+        device.alias("device"),
+        F.when(~F.col("__ok"), F.col("line")).alias("corrupt_record"),
+        *(["line"] if keep_line else []),
     )
 
 
@@ -74,10 +71,9 @@ def field_census(feed: DataFrame) -> DataFrame:
     """Which top-level fields occur in the landing objects and how often,
     before any schema is applied.  Only lines that are exactly one JSON
     object count; names are compared exactly."""
-    lines = landing_lines(feed, USER_SUFFIX)
-    _, is_object = J.parse_object(F.col("line"))
+    objects = J.read_json_fields(landing_lines(feed, USER_SUFFIX), "line", [], ok="__ok").where("__ok")
     fields = F.from_json(J.strip_blank(F.col("line")), "map<string,string>")
-    entries = lines.where(is_object).select(F.explode(fields).alias("field_name", "value"))
+    entries = objects.select(F.explode(fields).alias("field_name", "value"))
     return entries.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("lines_present"),
         F.count("value").alias("lines_non_null"),

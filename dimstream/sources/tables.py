@@ -21,8 +21,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots, before CPU-heavy parsing.
+
+    A table stored as a few large row groups is read by a few tasks however
+    many cores there are.  Round-robin repartitioning then costs one shuffle
+    of the raw rows and lets every core parse.  Large inputs already scan
+    into more partitions than task slots and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def user_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "user_feed")
+    return spread_small_scan(read_table(spark, root, "user_feed"))
 
 
 def country_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -38,4 +53,4 @@ def country_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "event_messages")
+    return spread_small_scan(read_table(spark, root, "event_messages"))
