@@ -89,6 +89,8 @@ def ingest_topic_file(spark: SparkSession, messages_path: str, run: IngestRun |
         trigger={"availableNow": True},
         preview_checkpoint=f"{run.preview}/checkpoint",
         preview_sink=keep_preview,
+        spread=spark.sparkContext.defaultParallelism,
+        files_per_day=1,
     )
     run_until_done(queries)
     return run

@@ -335,7 +335,9 @@ def event_partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     base = new_folder(spark, "streams", "daily_type_counts")
-    counts = daily_type_counts_stream(file_messages(spark, T.table_path(root, "event_messages")))
+    counts = daily_type_counts_stream(
+        file_messages(spark, T.table_path(root, "event_messages")), spread=spark.sparkContext.defaultParallelism
+    )
     query = record_count_changes(counts, f"{base}/changes", f"{base}/checkpoint", trigger={"availableNow": True})
     run_until_done([query])
     return latest_counts(spark, f"{base}/changes")

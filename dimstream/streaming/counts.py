@@ -11,12 +11,15 @@ from dimstream.functions.messages import decode_messages
 CHANGES_SCHEMA = "date date, event_type string, messages bigint, batch_id bigint"
 
 
-def daily_type_counts_stream(messages: DataFrame) -> DataFrame:
+def daily_type_counts_stream(messages: DataFrame, spread: int | None = None) -> DataFrame:
     """Running message counts per (date, event_type) over a message stream.
 
     No watermark: no late row is dropped, and state holds one counter per
-    (date, event_type) -- a few per calendar day.
+    (date, event_type) -- a few per calendar day.  ``spread`` as in
+    :func:`dimstream.streaming.ingest.stored_rows`.
     """
+    if spread is not None:
+        messages = messages.repartition(spread)
     events = decode_messages(messages).where(F.col("date").isNotNull())
     return events.groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("messages"))
 

@@ -24,21 +24,28 @@ STORED_SCHEMA = "event_id string, user_id string, event_type string, event_times
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def stored_rows(messages: DataFrame, dedup_delay: str | None = None, files_per_day: int | None = None) -> DataFrame:
+def stored_rows(
+    messages: DataFrame, dedup_delay: str | None = None, files_per_day: int | None = None, spread: int | None = None
+) -> DataFrame:
     """The rows an ingestion stores, as a (streaming or batch) DataFrame.
 
     ``dedup_delay`` drops redelivered event ids within that event-time
     watermark (``dropDuplicatesWithinWatermark``; state is kept only for the
     delay, rows behind the watermark are dropped).  ``files_per_day`` groups
     each micro-batch into that many writers per date, spreading a busy day
-    over several tasks by a hash of the message position.
+    over several tasks by a hash of the message position.  ``spread``
+    round-robins each micro-batch over that many tasks before decoding, for
+    sources that deliver a batch in fewer tasks than there are cores (a
+    Kafka source can instead split offset ranges with ``minPartitions``).
     """
+    if spread is not None:
+        messages = messages.repartition(spread)
     events = decode_messages(messages)
     if dedup_delay is not None:
         events = events.withWatermark("event_timestamp", dedup_delay).dropDuplicatesWithinWatermark(["event_id"])
     if files_per_day is not None:
-        spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
-        events = events.repartition(F.col("date"), spread)
+        bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
+        events = events.repartition(F.col("date"), bucket)
     return events.select(*EVENT_COLUMNS, "date")
 
 
@@ -95,11 +102,12 @@ def ingest_events(
     files_per_day: int | None = None,
     preview_checkpoint: str | None = None,
     preview_sink: Callable[[DataFrame, int], None] | None = None,
+    spread: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the ingestion (and, with ``preview_checkpoint``, a preview fed
     by the same stream with its own progress).  Returns the started
     queries, the Parquet one first."""
-    rows = stored_rows(messages, dedup_delay, files_per_day)
+    rows = stored_rows(messages, dedup_delay, files_per_day, spread)
     queries = [stream_to_parquet(rows, path, checkpoint, trigger=trigger)]
     if preview_checkpoint is not None:
         queries.append(stream_preview(rows, preview_checkpoint, sink=preview_sink, trigger=trigger))
