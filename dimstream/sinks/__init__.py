@@ -1 +1 @@
-"""sinks."""
+"""Writing table versions, staged intermediates and report partitions."""

@@ -1 +1,2 @@
-"""sources."""
+"""Reading inputs: landing files as numbered lines and the stored input
+tables of a data folder."""
