@@ -8,7 +8,7 @@ quote inside unquoted text, text after a closing quote) has no fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -41,3 +41,21 @@ def csv_fields(line: Column) -> Column:
 
 def field_count(fields: Column) -> Column:
     return F.when(fields.isNotNull(), F.size(fields))
+
+
+def typed_csv(lines: DataFrame, columns: list[str], line: str = "line") -> DataFrame:
+    """Read CSV lines by position into string ``columns``.
+
+    A line parses when it is well formed and has exactly ``len(columns)``
+    fields; otherwise every typed column is NULL and ``corrupt_record``
+    holds the line.  Other input columns are kept.
+    """
+    fields = csv_fields(F.col(line))
+    ok = F.coalesce(F.size(fields) == len(columns), F.lit(False))
+    keep = [F.col(c) for c in lines.columns]
+    return lines.select(
+        *keep,
+        *[F.when(ok, F.get(fields, i)).alias(c) for i, c in enumerate(columns)],
+        F.when(~ok, F.col(line)).alias("corrupt_record"),
+    )
+

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstream.functions.csv_text import csv_fields, field_count
+from dimstream.functions.csv_text import csv_fields, field_count, typed_csv
 from dimstream.operators import merge, quality
 from dimstream.sources.landing import landing_lines
 from dimstream.sources.tables import COUNTRY_COLUMNS
@@ -35,17 +35,9 @@ def raw_fields(feed: DataFrame) -> DataFrame:
 def parse_country_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Typed rows ``(file_path, line_no, country_code, country_name,
     corrupt_record)`` for already selected data lines."""
-    fields = csv_fields(F.col("line"))
-    ok = F.coalesce(F.size(fields) == 2, F.lit(False))
+    parsed = typed_csv(lines.select("file_path", "line_no", "line"), list(COUNTRY_COLUMNS))
     extra = ["line"] if keep_line else []
-    return lines.select(
-        "file_path",
-        "line_no",
-        F.when(ok, F.get(fields, 0)).alias("country_code"),
-        F.when(ok, F.get(fields, 1)).alias("country_name"),
-        F.when(~ok, F.col("line")).alias("corrupt_record"),
-        *extra,
-    )
+    return parsed.select("file_path", "line_no", *COUNTRY_COLUMNS, "corrupt_record", *extra)
 
 
 def parse_country_feed(feed: DataFrame, suffix: str | None = COUNTRY_SUFFIX, keep_line: bool = False) -> DataFrame:

@@ -55,7 +55,7 @@ def split_file_text(files: DataFrame, root: str | None = None) -> DataFrame:
     path = F.col("file_path")
     if root is not None:
         path = F.regexp_replace(path, _root_pattern(root), "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")
     return files.select(path.alias("file_path"), F.posexplode(lines).alias("pos", "line")).select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
@@ -68,10 +68,10 @@ def read_landing_lines(spark: SparkSession, directory: str, glob: str = "*") ->
     are delivery units of bounded size.  ``glob`` selects file names, e.g.
     ``*.json``; a missing directory gives no lines.
     """
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     reader = reader.option("pathGlobFilter", glob)
     try:
-        files = reader.text(directory)
+        files = reader.load(directory)
     except Exception as exc:  # a missing directory means nothing to load
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "file_path string, line_no bigint, line string")
@@ -88,3 +88,16 @@ def _root_pattern(root: str) -> str:
     URI, with or without a scheme such as ``file:`` or ``s3a://bucket``."""
     path = re.sub(_SCHEME, "", root).rstrip("/")
     return "^(" + _SCHEME[1:] + ")?" + re.escape(path) + "/"
+
+
+def scan_json_inferred(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+    """Preview read of JSON Lines with an inferred schema (a sample is read
+    to infer it); malformed lines land in ``_corrupt_record``."""
+    return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").json(path)
+
+
+def scan_csv_raw(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Untyped preview read of CSV files: string columns ``_c0.._cN`` with
+    the header line kept as a data row."""
+    return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").csv(path)
+

@@ -315,3 +315,27 @@ def test_write_days_leaves_other_days(spark, tmp_path):
     write_days(spark.createDataFrame([("c", "X", 5, d2)], schema), path)
     got = sorted((r.user_id, r.date) for r in spark.read.parquet(path).collect())
     assert got == [("a", d1), ("c", d2)]
+
+
+def test_small_steps(spark, tmp_path):
+    from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
+    from dimstream.sources.landing import read_landing_lines, scan_csv_raw, scan_json_inferred
+
+    df = spark.createDataFrame([("a", ("x", 1)), ("b", None), (None, ("y", 2))], "k string, s struct<p: string, q: int>")
+    assert flatten_struct(df, "s").columns == ["k", "p", "q"]
+    assert sorted(map(tuple, count_by(df, ["k"], "s").collect()), key=repr) == sorted(
+        [("a", 1), ("b", 0), (None, 1)], key=repr
+    )
+    assert row_count(df).collect()[0][0] == 3
+    assert [r.k for r in preview(df, 2, ["k"]).collect()] == ["a", "b"]
+    assert sql_over(spark, "SELECT count(*) AS n FROM {t} WHERE k = :k", {"k": "a"}, t=df).collect()[0].n == 1
+    # Made-up landing folder with a file to skip.
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "a.csv").write_text("country_code,country_name\nUS,X\n")
+    (tmp_path / "d" / "a.json").write_text('{"user_id":"u1"}\n\n')
+    (tmp_path / "d" / "b.txt").write_text("nope\n")
+    assert scan_csv_raw(spark, str(tmp_path / "d")).count() == 2
+    assert scan_json_inferred(spark, str(tmp_path / "d")).columns == ["user_id"]
+    lines = sorted(tuple(r) for r in read_landing_lines(spark, str(tmp_path / "d"), "*.json").collect())
+    assert lines == [("a.json", 1, '{"user_id":"u1"}'), ("a.json", 2, "")]
+    assert read_landing_lines(spark, str(tmp_path / "missing")).count() == 0
