@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from dimstream.functions import json_text as J
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_timestamp")
-EVENT_SCHEMA = "event_id string, user_id string, event_type string, event_timestamp timestamp"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -90,7 +90,6 @@ def ingest_topic_file(spark: SparkSession, messages_path: str, run: IngestRun |
         preview_checkpoint=f"{run.preview}/checkpoint",
         preview_sink=keep_preview,
         spread=spark.sparkContext.defaultParallelism,
-        files_per_day=1,
     )
     run_until_done(queries)
     return run

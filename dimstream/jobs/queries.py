@@ -39,7 +39,6 @@ REPORT_DAY = "2026-01-14"
 PURGE_CODE = "IN"
 RERUN_CUTOFF = "2026-01-21 00:00:00"
 REPORT_COLUMNS = list(R.REPORT_COLUMNS)
-EVENT_COLUMNS = ["partition", "offset", "arrived_at", "event_id", "user_id", "event_type", "event_timestamp", "date"]
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 A merge inserts source rows whose key matches no target row, keeps target
 rows that match nothing, and replaces a matched target row whole when an
-update condition holds, judging each matching target row on its own.  It is
-written as one full outer join of the two sides, each packed into a struct:
-testing the struct rather than the key keeps rows with NULL keys, which
-never match under SQL equality.  The result is a new version of the whole
-table, to be written to a fresh location (see ``dimstream.sinks.tables``).
+update condition holds, judging each matching target row on its own; rows
+with a NULL key never match, as under SQL equality.  The result is a new
+version of the whole table, to be written to a fresh location (see
+``dimstream.sinks.tables``).
 """
 
 from __future__ import annotations
@@ -41,6 +40,13 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"merge source holds more than one row for {shown}")
 
 
+def _all_present(keys: Sequence[str]) -> Column:
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
@@ -51,23 +57,32 @@ def merge(
 
     ``replace_when(t, s)`` receives the target and source rows as structs and
     returns the condition under which a matched row takes the source row.
-    The output has the target's columns.
+    The source must hold at most one row per non-NULL key (see
+    :func:`assert_unique_keys`).  The output has the target's columns.
+
+    Plan: the keyed target rows are left-joined to the source (which Spark
+    broadcasts when its measured size allows, so the dimension is not
+    shuffled; a shuffled left join can have a hot key split by adaptive
+    execution), and the source rows whose key no target row holds are found
+    with an anti join against the target's distinct keys.  Rows with a NULL
+    key can never match: they bypass both joins instead of being hashed
+    into one partition.
     """
     cols = target.columns
-    t = target.select(*[F.col(k).alias(f"_tk{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_t"))
-    s = source.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_s"))
+    keyed = _all_present(keys)
+    t = target.where(keyed).select(*keys, F.struct(*cols).alias("_t"))
+    s = source.where(keyed).select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.struct(*cols).alias("_s"))
     cond = None
-    for i in range(len(keys)):
-        eq = F.col(f"_tk{i}") == F.col(f"_sk{i}")
+    for i, k in enumerate(keys):
+        eq = F.col(k) == F.col(f"_sk{i}")
         cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full")
     tr, sr = F.col("_t"), F.col("_s")
-    row = (
-        F.when(tr.isNull(), sr)
-        .when(sr.isNotNull() & F.coalesce(replace_when(tr, sr), F.lit(False)), sr)
-        .otherwise(tr)
-    )
-    return joined.select(row.alias("_r")).select(*[F.col("_r")[c].alias(c) for c in cols])
+    row = F.when(sr.isNotNull() & F.coalesce(replace_when(tr, sr), F.lit(False)), sr).otherwise(tr)
+    matched_or_kept = t.join(s, cond, "left").select(*[row[c].alias(c) for c in cols])
+    target_keys = target.where(keyed).select(*keys).distinct()
+    inserted = source.where(keyed).join(target_keys, list(keys), "left_anti").select(*cols)
+    keyless = target.where(~keyed).select(*cols).unionByName(source.where(~keyed).select(*cols))
+    return matched_or_kept.unionByName(inserted).unionByName(keyless)
 
 
 def upsert_if_newer(

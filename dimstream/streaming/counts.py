@@ -54,5 +54,13 @@ def latest_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def dedup_within_watermark(events: DataFrame, keys: list[str], ts_col: str, delay: str = "10 minutes") -> DataFrame:
     """Drop repeated keys seen within ``delay`` of event time; state expires
-    with the watermark, and rows behind the watermark are dropped."""
-    return events.withWatermark(ts_col, delay).dropDuplicatesWithinWatermark(keys)
+    with the watermark, and rows behind the watermark are dropped.
+
+    Rows with a NULL key are not duplicates of one another: they pass
+    through untouched instead of sharing one state entry (and one task).
+    """
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    deduped = events.where(keyed).withWatermark(ts_col, delay).dropDuplicatesWithinWatermark(keys)
+    return deduped.unionByName(events.where(~keyed))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstream.functions.messages import EVENT_COLUMNS, decode_messages
+from dimstream.streaming.counts import dedup_within_watermark
 
 STORED_SCHEMA = "event_id string, user_id string, event_type string, event_timestamp timestamp, date date"
-AVAILABLE_NOW = {"availableNow": True}
 
 
 def stored_rows(
@@ -30,8 +30,7 @@ def stored_rows(
     """The rows an ingestion stores, as a (streaming or batch) DataFrame.
 
     ``dedup_delay`` drops redelivered event ids within that event-time
-    watermark (``dropDuplicatesWithinWatermark``; state is kept only for the
-    delay, rows behind the watermark are dropped).  ``files_per_day`` groups
+    watermark (see :func:`dimstream.streaming.counts.dedup_within_watermark`).  ``files_per_day`` groups
     each micro-batch into that many writers per date, spreading a busy day
     over several tasks by a hash of the message position.  ``spread``
     round-robins each micro-batch over that many tasks before decoding, for
@@ -42,7 +41,7 @@ def stored_rows(
         messages = messages.repartition(spread)
     events = decode_messages(messages)
     if dedup_delay is not None:
-        events = events.withWatermark("event_timestamp", dedup_delay).dropDuplicatesWithinWatermark(["event_id"])
+        events = dedup_within_watermark(events, ["event_id"], "event_timestamp", dedup_delay)
     if files_per_day is not None:
         bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
         events = events.repartition(F.col("date"), bucket)
