@@ -69,11 +69,14 @@ class IngestRun:
     preview: str
 
 
-def ingest_topic_file(spark: SparkSession, messages_path: str, run: IngestRun | None = None) -> IngestRun:
+def ingest_topic_file(
+    spark: SparkSession, messages_path: str, run: IngestRun | None = None, dedup_delay: str | None = None
+) -> IngestRun:
     """Ingest every message available in a Parquet topic export, then stop.
 
     Passing the ``run`` of an earlier call resumes it (same checkpoint and
-    output folder); without one a new pair is created.
+    output folder); without one a new pair is created.  ``dedup_delay``
+    drops redelivered event ids within that event-time watermark.
     """
     if run is None:
         base = new_folder(spark, "ingest")
@@ -90,6 +93,7 @@ def ingest_topic_file(spark: SparkSession, messages_path: str, run: IngestRun |
         preview_checkpoint=f"{run.preview}/checkpoint",
         preview_sink=keep_preview,
         spread=spark.sparkContext.defaultParallelism,
+        dedup_delay=dedup_delay,
     )
     run_until_done(queries)
     return run

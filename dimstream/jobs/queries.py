@@ -324,6 +324,13 @@ def ingest_events(spark: SparkSession, root: str) -> DataFrame:
     return stored_events(spark, ingest_topic_file(spark, T.table_path(root, "event_messages")))
 
 
+def ingest_events_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The event ingestion with redelivered event ids dropped inside a
+    10-minute event-time watermark; messages without an id are all kept."""
+    run = ingest_topic_file(spark, T.table_path(root, "event_messages"), dedup_delay="10 minutes")
+    return stored_events(spark, run)
+
+
 def stored_event_count(spark: SparkSession, root: str) -> DataFrame:
     return ingest_events(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
 

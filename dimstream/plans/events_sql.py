@@ -98,6 +98,17 @@ FROM event_messages GROUP BY "partition\""""
 STORED_EVENTS_SQL = f"""WITH {DECODED_EVENTS}
 SELECT event_id, user_id, event_type, event_timestamp, "date" FROM decoded"""
 
+# One run over the whole topic is one micro-batch, so the watermark drops
+# nothing and every repeated event id keeps one row (redeliveries are
+# identical); rows without an id are all kept.
+STORED_EVENTS_DEDUP_SQL = f"""WITH {DECODED_EVENTS}, first_delivery AS (
+  SELECT * FROM decoded WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, "partition", "offset") = 1
+)
+SELECT event_id, user_id, event_type, event_timestamp, "date" FROM decoded WHERE event_id IS NULL
+UNION ALL
+SELECT event_id, user_id, event_type, event_timestamp, "date" FROM first_delivery"""
+
 STORED_EVENT_COUNT_SQL = "SELECT count(*) AS row_count FROM event_messages"
 
 EVENT_PARTITION_COUNTS_SQL = f"""WITH {DECODED_EVENTS}

@@ -104,12 +104,18 @@ def ingest_events(
     spread: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the ingestion (and, with ``preview_checkpoint``, a preview fed
-    by the same stream with its own progress).  Returns the started
-    queries, the Parquet one first."""
+    by the same messages with its own progress).  Returns the started
+    queries, the Parquet one first.
+
+    The preview shows decoded messages before any deduplication: it reads
+    only a few rows of each batch, which a stateful operator does not allow
+    (every state partition must run and commit in each batch).
+    """
     rows = stored_rows(messages, dedup_delay, files_per_day, spread)
     queries = [stream_to_parquet(rows, path, checkpoint, trigger=trigger)]
     if preview_checkpoint is not None:
-        queries.append(stream_preview(rows, preview_checkpoint, sink=preview_sink, trigger=trigger))
+        shown = stored_rows(messages, spread=spread)
+        queries.append(stream_preview(shown, preview_checkpoint, sink=preview_sink, trigger=trigger))
     return queries
 
 

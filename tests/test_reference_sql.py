@@ -25,6 +25,7 @@ CASES = {
     "topic_partition_offsets": (Q.topic_partition_offsets, ES.TOPIC_PARTITION_OFFSETS_SQL),
     "ingest_events": (Q.ingest_events, ES.STORED_EVENTS_SQL),
     "stored_event_count": (Q.stored_event_count, ES.STORED_EVENT_COUNT_SQL),
+    "ingest_events_dedup": (Q.ingest_events_dedup, ES.STORED_EVENTS_DEDUP_SQL),
     "event_partition_counts": (Q.event_partition_counts, ES.EVENT_PARTITION_COUNTS_SQL),
     "streaming_daily_counts": (Q.streaming_daily_counts, ES.STREAMING_DAILY_COUNTS_SQL),
     "daily_event_type_counts": (Q.daily_event_type_counts, ES.DAILY_EVENT_TYPE_COUNTS_SQL),
