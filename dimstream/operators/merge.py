@@ -64,9 +64,10 @@ def merge(
     broadcasts when its measured size allows, so the dimension is not
     shuffled; a shuffled left join can have a hot key split by adaptive
     execution), and the source rows whose key no target row holds are found
-    with an anti join against the target's distinct keys.  Rows with a NULL
-    key can never match: they bypass both joins instead of being hashed
-    into one partition.
+    with an anti join against the target's distinct keys.  Target rows with
+    a NULL key can never match: they bypass both joins instead of being
+    hashed into one partition.  The source is read twice, so an expensive
+    source is best staged first.
     """
     cols = target.columns
     keyed = _all_present(keys)
@@ -79,10 +80,10 @@ def merge(
     tr, sr = F.col("_t"), F.col("_s")
     row = F.when(sr.isNotNull() & F.coalesce(replace_when(tr, sr), F.lit(False)), sr).otherwise(tr)
     matched_or_kept = t.join(s, cond, "left").select(*[row[c].alias(c) for c in cols])
+    # The anti join also keeps source rows with a NULL key: they match nothing.
     target_keys = target.where(keyed).select(*keys).distinct()
-    inserted = source.where(keyed).join(target_keys, list(keys), "left_anti").select(*cols)
-    keyless = target.where(~keyed).select(*cols).unionByName(source.where(~keyed).select(*cols))
-    return matched_or_kept.unionByName(inserted).unionByName(keyless)
+    inserted = source.join(target_keys, list(keys), "left_anti").select(*cols)
+    return matched_or_kept.unionByName(inserted).unionByName(target.where(~keyed).select(*cols))
 
 
 def upsert_if_newer(

@@ -339,3 +339,15 @@ def test_small_steps(spark, tmp_path):
     lines = sorted(tuple(r) for r in read_landing_lines(spark, str(tmp_path / "d"), "*.json").collect())
     assert lines == [("a.json", 1, '{"user_id":"u1"}'), ("a.json", 2, "")]
     assert read_landing_lines(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_merge_keeps_and_inserts_keyless_rows(spark):
+    from dimstream.operators.merge import upsert_if_changed
+
+    schema = "k string, v string"
+    target = spark.createDataFrame([(None, "t-null"), ("a", "old"), ("a", "old2"), ("b", None)], schema)
+    source = spark.createDataFrame([(None, "s-null"), ("a", "new"), ("c", "ins")], schema)
+    got = sorted(map(tuple, upsert_if_changed(target, source, ["k"], ["v"]).collect()), key=repr)
+    assert got == sorted(
+        [(None, "t-null"), (None, "s-null"), ("a", "new"), ("a", "new"), ("b", None), ("c", "ins")], key=repr
+    )
