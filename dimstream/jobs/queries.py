@@ -157,6 +157,22 @@ def country_load_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge.change_log(T.country_dim(spark, root), after, "country_code")
 
 
+def country_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Names a country load would replace: code, old name, new name."""
+    return C.name_changes(T.country_dim(spark, root), prepared_country_batch(spark, root))
+
+
+def rejects_per_landing_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landing lines per feed, file and reason."""
+    users = U.user_feed_rejects(T.user_feed(spark, root)).withColumn("feed", F.lit("user"))
+    countries = C.country_feed_rejects(T.country_feed(spark, root)).withColumn("feed", F.lit("country"))
+    return (
+        users.unionByName(countries)
+        .groupBy("feed", "file_path", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 # ---------------------------------------------------------------- dimensions
 
 
@@ -228,6 +244,10 @@ def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     return E.partition_offsets(T.event_messages(spark, root))
 
 
+def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    return E.event_type_variants(_events(spark, root))
+
+
 def daily_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return E.daily_event_type_counts(_events(spark, root))
 

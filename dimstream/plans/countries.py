@@ -89,6 +89,15 @@ def upsert_countries(table: DataFrame, batch: DataFrame, null_safe: bool = False
     )
 
 
+def name_changes(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each stored row whose name a load replaces (both names known and
+    different), the code with the name before and after."""
+    t = table.where(F.col(KEY).isNotNull()).select(KEY, F.col("country_name").alias("old_name"))
+    s = batch.select(F.col(KEY).alias("_code"), F.col("country_name").alias("new_name"))
+    joined = t.join(s, t[KEY] == s["_code"], "inner")
+    return joined.where(F.col("old_name") != F.col("new_name")).select(KEY, "old_name", "new_name")
+
+
 @dataclass
 class CountryLoad:
     parsed: DataFrame

@@ -104,3 +104,9 @@ COUNTRY_LOAD_CHANGES_SQL = (
     f"WITH {LOADED_COUNTRIES}, "
     f"{change_log_sql('country_dim', 'loaded_countries', 'country_code', 'country_code, country_name')}"
 )
+
+COUNTRY_NAME_CHANGES_SQL = f"""WITH {BATCH_COUNTRIES}
+SELECT t.country_code, t.country_name AS old_name, s.country_name AS new_name
+FROM country_dim t JOIN batch_countries s ON t.country_code = s.country_code
+WHERE t.country_name <> s.country_name"""
+

@@ -168,3 +168,12 @@ def unknown_user_events(events: DataFrame, users: DataFrame) -> DataFrame:
     )
     known = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     return counts.join(known, "user_id", "left_anti")
+
+
+def event_type_variants(events: DataFrame) -> DataFrame:
+    """Raw event type spellings per normalised type (lower case, outer
+    spaces removed), with their message counts; NULL types form their own
+    group."""
+    normalised = F.lower(F.trim(F.col("event_type")))
+    return events.groupBy(normalised.alias("normalized_type"), "event_type").agg(F.count(F.lit(1)).alias("messages"))
+

@@ -2,9 +2,9 @@
 activity report, compared by the test suite with ``dimstream.plans.report``
 and ``dimstream.plans.dimensions``."""
 
-from dimstream.plans.countries_sql import LOADED_COUNTRIES
+from dimstream.plans.countries_sql import LOADED_COUNTRIES, PARSED
 from dimstream.plans.events_sql import DECODED_EVENTS
-from dimstream.plans.users_sql import LOADED_USERS, USER_COLS
+from dimstream.plans.users_sql import LOADED_USERS, PARSED_USERS, USER_COLS
 
 
 def user_rows_cte(users: str = "user_dim", countries: str = "country_dim") -> str:
@@ -87,3 +87,19 @@ FROM decoded e LEFT JOIN user_rows r ON e.user_id = r.user_id"""
 NIGHTLY_REFRESH_SQL = f"""WITH {DECODED_EVENTS}, {LOADED_COUNTRIES}, {LOADED_USERS},
 {user_rows_cte('loaded_users', 'loaded_countries')}
 {report_sql('decoded', f'e."date" = {REPORT_DAY}')}"""
+
+REJECTS_PER_LANDING_FILE_SQL = f"""WITH {PARSED_USERS}, {PARSED}, rejected AS (
+  SELECT 'user' AS feed, file_path,
+         CASE WHEN corrupt_record IS NOT NULL THEN 'corrupt' ELSE 'missing_key' END AS reason
+  FROM parsed_users WHERE corrupt_record IS NOT NULL OR user_id IS NULL
+  UNION ALL
+  SELECT 'country', file_path,
+         CASE WHEN corrupt_record IS NOT NULL THEN 'corrupt' ELSE 'missing_key' END
+  FROM parsed_countries WHERE corrupt_record IS NOT NULL OR country_code IS NULL
+)
+SELECT feed, file_path, reason, count(*) AS lines FROM rejected GROUP BY feed, file_path, reason"""
+
+EVENT_TYPE_VARIANTS_SQL = f"""WITH {DECODED_EVENTS}
+SELECT lower(trim(event_type)) AS normalized_type, event_type, count(*) AS messages
+FROM decoded GROUP BY lower(trim(event_type)), event_type"""
+

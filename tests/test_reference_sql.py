@@ -72,6 +72,9 @@ CASES = {
     "country_daily_activity": (Q.country_daily_activity, RS.COUNTRY_DAILY_ACTIVITY_SQL),
     "enriched_events": (Q.enriched_events, RS.ENRICHED_EVENTS_SQL),
     "nightly_refresh": (Q.nightly_refresh, RS.NIGHTLY_REFRESH_SQL),
+    "country_name_changes": (Q.country_name_changes, CS.COUNTRY_NAME_CHANGES_SQL),
+    "rejects_per_landing_file": (Q.rejects_per_landing_file, RS.REJECTS_PER_LANDING_FILE_SQL),
+    "event_type_variants": (Q.event_type_variants, RS.EVENT_TYPE_VARIANTS_SQL),
 }
 
 
