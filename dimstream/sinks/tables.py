@@ -74,12 +74,9 @@ def replace_day(spark: SparkSession, table: str, report: DataFrame, day: dt.date
     A static partition overwrite clears the day even when ``report`` is
     empty, which a dynamic overwrite would not do.
     """
-    view = f"_day_rows_{abs(hash((table, day.isoformat()))):x}"
-    report.where(F.col("date") == F.lit(day)).select("user_id", "country_name", "event_count").createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`date` = DATE'{day.isoformat()}') "
-            f"SELECT user_id, country_name, event_count FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    rows = report.where(F.col("date") == F.lit(day)).select("user_id", "country_name", "event_count")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`date` = DATE'{day.isoformat()}') "
+        "SELECT user_id, country_name, event_count FROM {rows}",
+        rows=rows,
+    )
