@@ -114,7 +114,8 @@ def ingest_events(
     rows = stored_rows(messages, dedup_delay, files_per_day, spread)
     queries = [stream_to_parquet(rows, path, checkpoint, trigger=trigger)]
     if preview_checkpoint is not None:
-        shown = stored_rows(messages, spread=spread)
+        # No spreading here: the preview's row limit then stops the scan early.
+        shown = stored_rows(messages)
         queries.append(stream_preview(shown, preview_checkpoint, sink=preview_sink, trigger=trigger))
     return queries
 
