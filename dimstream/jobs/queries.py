@@ -49,38 +49,47 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_user_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, permissive parse of the '.json' landing lines; failures keep their text in corrupt_record."""
     return U.parse_user_feed(T.user_feed(spark, root))
 
 
 def user_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row: total, parsed, corrupt and keyless parsed user landing lines."""
     return U.user_feed_audit(T.user_feed(spark, root))
 
 
 def user_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """User landing lines that cannot be loaded, with reason 'corrupt' or 'missing_key'."""
     return U.user_feed_rejects(T.user_feed(spark, root))
 
 
 def user_feed_field_census(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level field names of the user landing objects: how many objects hold each, and how many non-null."""
     return U.field_census(T.user_feed(spark, root))
 
 
 def select_user_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The '.json' user landing files a load reads, with their line counts."""
     return select_files(T.user_feed(spark, root), U.USER_SUFFIX)
 
 
 def latest_user_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The user batch: newest clean version per user, missing country marked UNKNOWN."""
     return U.latest_user_versions(T.user_feed(spark, root))
 
 
 def purge_users_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The user table without rows whose country code is exactly 'IN'."""
     return U.purge_country(T.user_dim(spark, root), PURGE_CODE)
 
 
 def upsert_users_if_newer(spark: SparkSession, root: str) -> DataFrame:
+    """The user table merged with the batch: inserts, and replacements by strictly newer versions."""
     return U.upsert_users(T.user_dim(spark, root), latest_user_versions(spark, root))
 
 
 def upsert_users_null_safe(spark: SparkSession, root: str) -> DataFrame:
+    """As upsert_users_if_newer, with an unknown stored time ranking as oldest."""
     return U.upsert_users(T.user_dim(spark, root), latest_user_versions(spark, root), null_safe=True)
 
 
@@ -91,15 +100,18 @@ def _load_users(spark: SparkSession, root: str):
 
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
+    """The user table after a full load (purge 'IN', merge the batch), committed as a new table version."""
     return _load_users(spark, root).table
 
 
 def user_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per user id: inserted, deleted, updated or unchanged by load_users."""
     after = _load_users(spark, root).table
     return merge.change_log(T.user_dim(spark, root), after, "user_id")
 
 
 def skipped_user_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Batch versions that matched a stored user but were not applied, with the reason."""
     return U.skipped_versions(T.user_dim(spark, root), latest_user_versions(spark, root), PURGE_CODE)
 
 
@@ -107,38 +119,47 @@ def skipped_user_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_feed_raw_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty '.csv' landing line split into its fields, header included."""
     return C.raw_fields(T.country_feed(spark, root))
 
 
 def parse_country_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, permissive parse of the '.csv' data lines into code and name."""
     return C.parse_country_feed(T.country_feed(spark, root))
 
 
 def country_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row: total, parsed, corrupt and keyless parsed country landing lines."""
     return C.country_feed_audit(T.country_feed(spark, root))
 
 
 def country_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Country landing lines that cannot be loaded, with reason 'corrupt' or 'missing_key'."""
     return C.country_feed_rejects(T.country_feed(spark, root))
 
 
 def select_country_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The '.csv' country landing files a load reads, with their line counts."""
     return select_files(T.country_feed(spark, root), C.COUNTRY_SUFFIX)
 
 
 def prepared_country_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The country batch: clean rows with a code, identical rows collapsed."""
     return C.prepared_country_batch(T.country_feed(spark, root))
 
 
 def country_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes carrying different names across all landing files, backups included."""
     return C.key_conflicts(T.country_feed(spark, root))
 
 
 def upsert_countries_if_changed(spark: SparkSession, root: str) -> DataFrame:
+    """The country table merged with the batch: inserts, and names replaced when both known and different."""
     return C.upsert_countries(T.country_dim(spark, root), prepared_country_batch(spark, root))
 
 
 def upsert_countries_null_safe(spark: SparkSession, root: str) -> DataFrame:
+    """As upsert_countries_if_changed, comparing names with NULL as a value."""
     return C.upsert_countries(T.country_dim(spark, root), prepared_country_batch(spark, root), null_safe=True)
 
 
@@ -149,10 +170,12 @@ def _load_countries(spark: SparkSession, root: str):
 
 
 def load_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The country table after a full load, committed as a new table version."""
     return _load_countries(spark, root).table
 
 
 def country_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per country code: inserted, updated or unchanged by load_countries."""
     after = _load_countries(spark, root).table
     return merge.change_log(T.country_dim(spark, root), after, "country_code")
 
@@ -177,30 +200,37 @@ def rejects_per_landing_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored user row with its country name, UNKNOWN when missing or unmatched."""
     return D.user_countries(T.user_dim(spark, root), T.country_dim(spark, root))
 
 
 def users_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Stored user rows and distinct users per country name."""
     return D.users_per_country(T.user_dim(spark, root), T.country_dim(spark, root))
 
 
 def orphan_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes used by stored users that the country table lacks."""
     return D.orphan_country_codes(T.user_dim(spark, root), T.country_dim(spark, root))
 
 
 def dimension_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated keys in the user and country tables."""
     return D.dimension_key_violations(T.user_dim(spark, root), T.country_dim(spark, root))
 
 
 def device_os_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Stored user rows per device operating system and version."""
     return D.device_os_mix(T.user_dim(spark, root))
 
 
 def preview_user_table(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty user rows by user id, then creation time."""
     return D.preview_users(T.user_dim(spark, root))
 
 
 def inactive_users(spark: SparkSession, root: str) -> DataFrame:
+    """Stored user ids with no message on the report day."""
     return D.inactive_users(T.user_dim(spark, root), E.events_for_day(_events(spark, root), REPORT_DAY))
 
 
@@ -208,71 +238,88 @@ def inactive_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_event_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic message decoded into typed event columns and a UTC date (all NULL when undecodable)."""
     return _events(spark, root)
 
 
 def event_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that cannot be decoded, with reason 'null_value' or 'malformed'."""
     return message_rejects(T.event_messages(spark, root))
 
 
 def encode_events_as_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded events serialised back into key/value messages."""
     decoded = decode_messages(T.event_messages(spark, root), with_status=True)
     return encode_events(decoded.where("decoded"))
 
 
 def events_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded events of the report day."""
     return E.events_for_day(_events(spark, root), REPORT_DAY)
 
 
 def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id, from its earliest delivery."""
     return E.distinct_events(_events(spark, root))
 
 
 def duplicate_event_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids delivered more than once, with delivery count and arrival range."""
     return E.duplicate_deliveries(_events(spark, root))
 
 
 def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per event date: messages, those arriving over ten minutes late, and the worst lateness."""
     return E.late_arrivals(_events(spark, root))
 
 
 def days_needing_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Report days before the cutoff that received messages after it."""
     return E.days_needing_rerun(_events(spark, root), RERUN_CUTOFF)
 
 
 def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: message count, offset range and arrival range."""
     return E.partition_offsets(T.event_messages(spark, root))
 
 
 def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw event type spellings per normalised type, with message counts."""
     return E.event_type_variants(_events(spark, root))
 
 
 def daily_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and event type: messages and distinct event ids."""
     return E.daily_event_type_counts(_events(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct active users per day."""
     return E.daily_active_users(_events(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate (HyperLogLog++) distinct active users per day."""
     return E.approx_daily_active_users(_events(spark, root))
 
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: event count, first and last event time, distinct event types."""
     return E.user_activity_summary(_events(spark, root))
 
 
 def top_users_by_events(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users sending the most messages."""
     return E.top_users(_events(spark, root))
 
 
 def user_day_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts per user and day, without lookups."""
     return E.user_day_event_counts(_events(spark, root))
 
 
 def unknown_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and events per user and day for users missing from the user table."""
     return E.unknown_user_events(_events(spark, root), T.user_dim(spark, root))
 
 
@@ -300,27 +347,32 @@ def _write_days(spark: SparkSession, report: DataFrame) -> DataFrame:
 
 
 def daily_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report for the report day, written as that day's partition of a report table."""
     users, countries = _dims(spark, root)
     return _write_day(spark, R.daily_user_activity(_events(spark, root), users, countries, REPORT_DAY), REPORT_DAY)
 
 
 def daily_user_activity_all(spark: SparkSession, root: str) -> DataFrame:
+    """The report with the day test in the join condition: all events kept, only the day gets attributes."""
     users, countries = _dims(spark, root)
     return _write_days(spark, R.daily_user_activity_all(_events(spark, root), users, countries, REPORT_DAY))
 
 
 def daily_user_activity_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report counting each event id once (earliest delivery)."""
     users, countries = _dims(spark, root)
     events = E.distinct_events(_events(spark, root))
     return _write_day(spark, R.daily_user_activity(events, users, countries, REPORT_DAY), REPORT_DAY)
 
 
 def activity_report_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report for every day present, one partition per day."""
     users, countries = _dims(spark, root)
     return _write_days(spark, R.activity_backfill(_events(spark, root), users, countries))
 
 
 def refresh_stale_report_days(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report rebuilt for the days that received messages after the cutoff."""
     users, countries = _dims(spark, root)
     events = _events(spark, root)
     stale = E.days_needing_rerun(events, RERUN_CUTOFF)
@@ -328,11 +380,13 @@ def refresh_stale_report_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct users per country name and day."""
     users, countries = _dims(spark, root)
     return R.country_daily_activity(_events(spark, root), users, countries)
 
 
 def enriched_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every decoded message with its user's country code and name."""
     users, countries = _dims(spark, root)
     return R.enriched_events(_events(spark, root), users, countries)
 
@@ -341,6 +395,7 @@ def enriched_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """The topic streamed into date-partitioned Parquet (with a preview stream), read back."""
     return stored_events(spark, ingest_topic_file(spark, T.table_path(root, "event_messages")))
 
 
@@ -352,14 +407,17 @@ def ingest_events_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_event_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored by the event ingestion."""
     return ingest_events(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def event_partition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows per date partition of the event folder."""
     return ingest_events(spark, root).groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Final state of a stateful stream counting messages per day and event type."""
     base = new_folder(spark, "streams", "daily_type_counts")
     counts = daily_type_counts_stream(
         file_messages(spark, T.table_path(root, "event_messages")), spread=spark.sparkContext.defaultParallelism
