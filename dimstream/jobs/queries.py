@@ -374,9 +374,8 @@ def activity_report_backfill(spark: SparkSession, root: str) -> DataFrame:
 def refresh_stale_report_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily report rebuilt for the days that received messages after the cutoff."""
     users, countries = _dims(spark, root)
-    events = _events(spark, root)
-    stale = E.days_needing_rerun(events, RERUN_CUTOFF)
-    return _write_days(spark, R.activity_for_stale_days(events, users, countries, stale))
+    cutoff, cutoff_day = E.utc_instant(RERUN_CUTOFF), F.lit(E.parse_day(RERUN_CUTOFF[:10]))
+    return _write_days(spark, R.activity_for_stale_days(_events(spark, root), users, countries, cutoff, cutoff_day))
 
 
 def country_daily_activity(spark: SparkSession, root: str) -> DataFrame:
