@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimstream.functions.json_text import is_blank
@@ -46,38 +46,55 @@ def landing_lines(lines: DataFrame, suffix: str | None, skip_header: bool = Fals
     return out.where(~is_blank(F.col("line")))
 
 
-def split_file_text(files: DataFrame, root: str | None = None) -> DataFrame:
-    """Turn whole-file rows ``(file_path, value)`` into numbered lines.
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Number the lines of a splittable text read.
 
-    ``root`` is removed from the front of each path, so that paths are
-    relative to the landing directory.
+    ``raw`` holds ``file_path``, ``block`` (the byte offset of the split the
+    line came from, ``_metadata.file_block_start``) and ``line``, in the
+    reader's order.  Within a split, lines keep their order and their
+    position comes from ``monotonically_increasing_id``; the lines of
+    earlier splits of the same file come from one count per split.  The
+    per-split table has one row per split, so it is small and joins without
+    moving the lines.  ``root`` is removed from the front of each path.
     """
+    tagged = raw.withColumn("_id", F.monotonically_increasing_id())
+    splits = tagged.groupBy("file_path", "block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(splits, ["file_path", "block"])
     path = F.col("file_path")
     if root is not None:
         path = F.regexp_replace(path, _root_pattern(root), "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")
-    return files.select(path.alias("file_path"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.select(path.alias("file_path"), line_no.alias("line_no"), "line")
+
+
+def text_with_splits(files: DataFrame) -> DataFrame:
+    """``(file_path, block, line)`` from a ``text`` read (batch or stream)."""
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
 
 
 def read_landing_lines(spark: SparkSession, directory: str, glob: str = "*") -> DataFrame:
     """Read a landing directory (searched recursively) into numbered lines.
 
-    Each file is read whole so that lines keep their numbers; landing files
-    are delivery units of bounded size.  ``glob`` selects file names, e.g.
-    ``*.json``; a missing directory gives no lines.
+    Files are read in splits like any text input, so a large file is
+    spread over many tasks; see :func:`number_lines`.  ``glob`` selects file
+    names, e.g. ``*.json``; a missing directory gives no lines.
     """
-    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    reader = reader.option("pathGlobFilter", glob)
+    reader = spark.read.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     try:
         files = reader.load(directory)
     except Exception as exc:  # a missing directory means nothing to load
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "file_path string, line_no bigint, line string")
         raise
-    files = files.select(F.col("_metadata.file_path").alias("file_path"), "value")
-    return split_file_text(files, directory)
+    return number_lines(text_with_splits(files), directory)
 
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimstream.functions.messages import decode_messages
 from dimstream.plans.users import parse_user_lines
+from dimstream.sources.landing import read_landing_lines
 from dimstream.streaming.counts import daily_type_counts_stream, latest_counts, record_count_changes
 from dimstream.streaming.files_once import ingest_files_once
 from dimstream.streaming.ingest import ingest_events, read_stored_events, run_until_done
@@ -139,3 +140,24 @@ def test_landing_files_are_loaded_once_and_archived(spark, tmp_path):
     assert run() == [("day1/a.json", 1, "u1"), ("day1/a.json", 3, "u2"), ("day2/d.json", 1, "u3")]
     archived = [f for _, _, files in os.walk(archive) for f in files]
     assert "a.json" in archived
+
+
+def test_line_numbers_survive_split_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up landing files: one long, one short, blank lines and CRLF included.
+    long_lines = [f'{{"user_id":"u{i}"}}' if i % 7 else "" for i in range(1, 400)]
+    (folder / "big.json").write_text("\n".join(long_lines) + "\n")
+    (folder / "small.json").write_bytes(b'{"user_id":"a"}\r\n\r\n{"user_id":"b"}')
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = read_landing_lines(spark, str(folder), "*.json")
+        got = {(r.file_path, r.line_no): r.line for r in lines.collect()}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    want = {("big.json", i + 1): line for i, line in enumerate(long_lines)}
+    want.update({("small.json", 1): '{"user_id":"a"}', ("small.json", 2): "", ("small.json", 3): '{"user_id":"b"}'})
+    assert got == want
