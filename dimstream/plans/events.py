@@ -149,6 +149,7 @@ def top_users(events: DataFrame, n: int = 10) -> DataFrame:
     taken per partition before the final merge."""
     counts = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("user_id").asc()).limit(n)
+    # The ranking window has no partition key, but it only sees the n rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("user_id").asc())))
     return ranked.select(F.col("rank").cast("int"), "user_id", "messages")
 

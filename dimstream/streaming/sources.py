@@ -30,17 +30,24 @@ def kafka_messages(
     return reader.load()
 
 
-def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def file_messages(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: str | None = None
+) -> DataFrame:
     """Stream message rows from Parquet files.
 
     ``path`` is a folder of Parquet files or one Parquet file; a file
     stream watches a folder, so a single file is read as its folder with a
-    name filter.  The schema is taken from the files' footers.
+    name filter.  Without ``schema`` it is taken from the files present
+    (use :data:`MESSAGE_SCHEMA` to start on a folder that is still empty).
     """
     folder, glob = path, None
     if "://" not in path and os.path.isfile(path):
         folder, glob = os.path.dirname(path) or ".", os.path.basename(path)
-    schema = spark.read.parquet(path).schema
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
