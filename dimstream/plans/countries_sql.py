@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the country-dimension queries.
+"""Result SQL (DuckDB dialect) for the country-dimension queries.
 
 ``csv_lines`` states the CSV field grammar with regular expressions: a
 field is wholly quoted (commas allowed, ``""`` for a quote) or unquoted text

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event queries.
+"""Result SQL (DuckDB dialect) for the event queries.
 
 Each constant states, in plain SQL over the input tables, what the matching
 function in ``dimstream.plans.events`` / ``dimstream.plans.report`` returns;

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimension lookups and the daily
+"""Result SQL (DuckDB dialect) for the dimension lookups and the daily
 activity report, compared by the test suite with ``dimstream.plans.report``
 and ``dimstream.plans.dimensions``."""
 

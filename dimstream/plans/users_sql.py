@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the user-dimension queries.
+"""Result SQL (DuckDB dialect) for the user-dimension queries.
 
 ``PARSED_USERS`` states the landing-line parse; the other constants build
 on it.  The test suite compares each with the matching function in

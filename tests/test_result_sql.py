@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return exactly the SQL's rows (as a
+"""Every job with result SQL must return exactly the SQL's rows (as a
 multiset, with the same column names) on the shared test tables and on the
 small table copy full of NULLs, repeats and repeated keys."""
 
@@ -80,6 +80,6 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck_for, name, folder):
+def test_matches_result_sql(spark, duck_for, name, folder):
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir(folder)), duck_for(folder), sql)
