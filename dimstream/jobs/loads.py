@@ -12,12 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dimstream.plans import countries as C
 from dimstream.plans import users as U
 from dimstream.session import new_folder
 from dimstream.sinks.tables import commit_table, create_table_if_absent, stage
+from dimstream.sources.landing import number_lines
 from dimstream.sources.tables import COUNTRY_TABLE_SCHEMA, USER_TABLE_SCHEMA
+from dimstream.streaming.files_once import landing_file_stream
 from dimstream.streaming.ingest import ingest_events, read_stored_events, run_until_done
 from dimstream.streaming.sources import file_messages
 
@@ -62,6 +65,55 @@ def load_countries_into(spark: SparkSession, feed: DataFrame, name: str) -> Load
     return _finish_load(spark, name, plan, new_folder(spark, "rejects", "country_feed"))
 
 
+def _load_each_batch(spark: SparkSession, landing_dir: str, glob: str, checkpoint: str, archive_dir: str | None,
+                     trigger: dict | None, load) -> StreamingQuery:
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        load(number_lines(batch, landing_dir))
+
+    stream = landing_file_stream(spark, landing_dir, glob, archive_dir)
+    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def load_users_continuously(
+    spark: SparkSession,
+    landing_dir: str,
+    name: str,
+    checkpoint: str,
+    archive_dir: str | None = None,
+    purge_code: str | None = "IN",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Load every new ``.json`` landing file into the user table once, as
+    files arrive, archiving them after they are loaded.
+
+    Each micro-batch of new files is one full load (:func:`load_users_into`).
+    A batch replayed after a failure loads the same files again, which
+    leaves the same table: a load repeated on the same input changes nothing.
+    """
+    return _load_each_batch(
+        spark, landing_dir, "*.json", checkpoint, archive_dir, trigger,
+        lambda lines: load_users_into(spark, lines, name, purge_code),
+    )
+
+
+def load_countries_continuously(
+    spark: SparkSession,
+    landing_dir: str,
+    name: str,
+    checkpoint: str,
+    archive_dir: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Load every new ``.csv`` landing file into the country table once; see
+    :func:`load_users_continuously`.  A batch with conflicting names for one
+    code fails the query and leaves the table unchanged."""
+    return _load_each_batch(
+        spark, landing_dir, "*.csv", checkpoint, archive_dir, trigger,
+        lambda lines: load_countries_into(spark, lines, name),
+    )
+
+
 @dataclass
 class IngestRun:
     data: str

@@ -3,12 +3,23 @@ test tables: repeating a load or an ingestion changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from dimstream.jobs.loads import ingest_topic_file, load_countries_into, load_users_into, seed_table, stored_events
+from dimstream.jobs.loads import (
+    ingest_topic_file,
+    load_countries_into,
+    load_users_continuously,
+    load_users_into,
+    seed_table,
+    stored_events,
+)
 from dimstream.plans.users import latest_user_versions
 from dimstream.session import unique_name
 from dimstream.sources import tables as T
+from dimstream.sources.landing import read_landing_lines
+from dimstream.streaming.ingest import run_until_done
 
 from .conftest import data_dir
 
@@ -53,3 +64,31 @@ def test_resumed_ingestion_stores_nothing_twice(spark):
     first = stored_events(spark, run).count()
     ingest_topic_file(spark, path, run=run)
     assert stored_events(spark, run).count() == first == spark.read.parquet(path).count()
+
+
+def test_continuous_user_load_equals_loads_of_each_wave(spark, tmp_path):
+    land, ckpt, archive = (str(tmp_path / p) for p in ("landing", "ckpt", "archive"))
+    schema = T.USER_TABLE_SCHEMA
+    day1 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    start = spark.createDataFrame([("u1", day1, "US", None), ("u9", None, "IN", None)], schema)
+    streamed, batched = unique_name("user_table"), unique_name("user_table")
+    seed_table(spark, streamed, schema, start)
+    seed_table(spark, batched, schema, start)
+    # Made-up landing files arriving in two waves.
+    waves = [
+        {"w1/a.json": ['{"user_id":"u1","created_at":"2026-01-02T00:00:00","country_code":"GB"}', "broken {"],
+         "w1/b.txt": ['{"user_id":"zz"}']},
+        {"w2/c.json": ['{"user_id":"u2","created_at":"2026-01-03T00:00:00"}',
+                       '{"user_id":"u1","created_at":"2026-01-05T00:00:00","country_code":"FR"}']},
+    ]
+    for n, files in enumerate(waves):
+        wave_dir = tmp_path / f"wave{n}"
+        for rel, lines in files.items():
+            for root in (tmp_path / "landing", wave_dir):
+                target = root / rel
+                target.parent.mkdir(parents=True, exist_ok=True)
+                target.write_text("\n".join(lines) + "\n")
+        run_until_done([load_users_continuously(spark, land, streamed, ckpt, archive_dir=archive)])
+        load_users_into(spark, read_landing_lines(spark, str(wave_dir)), batched, "IN")
+    assert rows(spark.table(streamed), USER_COLS) == rows(spark.table(batched), USER_COLS)
+    assert {r.user_id: r.country_code for r in spark.table(streamed).collect()} == {"u1": "FR", "u2": "UNKNOWN"}
