@@ -9,6 +9,7 @@ failed load leaves the table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,15 @@ def load_countries_into(spark: SparkSession, feed: DataFrame, name: str) -> Load
     return _finish_load(spark, name, plan, new_folder(spark, "rejects", "country_feed"))
 
 
-def _load_each_batch(spark: SparkSession, landing_dir: str, glob: str, checkpoint: str, archive_dir: str | None,
-                     trigger: dict | None, load) -> StreamingQuery:
+def _load_each_batch(
+    spark: SparkSession,
+    landing_dir: str,
+    glob: str,
+    checkpoint: str,
+    archive_dir: str | None,
+    trigger: dict | None,
+    load: Callable[[DataFrame], LoadReport],
+) -> StreamingQuery:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load(number_lines(batch, landing_dir))
 
