@@ -26,27 +26,24 @@ def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
     return target.where(~F.coalesce(predicate, F.lit(False)))
 
 
+def _all_present(keys: Sequence[str]) -> Column:
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
 def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`DuplicateKeyError` when a non-NULL key occurs twice.
 
     Runs one aggregation over the source and brings back at most one key.
     """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    dup = source.where(present).groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    dup = source.where(_all_present(keys)).groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         shown = ", ".join(f"{k}={dup[0][k]!r}" for k in keys)
         raise DuplicateKeyError(f"merge source holds more than one row for {shown}")
 
 
-def _all_present(keys: Sequence[str]) -> Column:
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return present
-
-
 def merge(
     target: DataFrame,
     source: DataFrame,
