@@ -351,3 +351,21 @@ def test_merge_keeps_and_inserts_keyless_rows(spark):
     assert got == sorted(
         [(None, "t-null"), (None, "s-null"), ("a", "new"), ("a", "new"), ("b", None), ("c", "ins")], key=repr
     )
+
+
+def test_clean_and_rejected_split_does_not_depend_on_projection(spark):
+    from dimstream.sources import tables as T
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.01")
+    users = U.parse_user_feed(T.user_feed(spark, root))
+    countries = C.parse_country_feed(T.country_feed(spark, root))
+    for parsed, key in ((users, "user_id"), (countries, "country_code")):
+        clean = parsed.where(F.col("corrupt_record").isNull() & F.col(key).isNotNull())
+        whole = clean.count()
+        assert clean.select("file_path").count() == whole
+        assert clean.select(key).distinct().count() <= whole
+        assert parsed.where(F.col("corrupt_record").isNotNull()).select("line_no").count() + whole + parsed.where(
+            F.col("corrupt_record").isNull() & F.col(key).isNull()
+        ).select(key).count() == parsed.select("line_no").count()
