@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
 from dimstream.functions.messages import decode_messages, encode_events, message_rejects
-from dimstream.operators.merge import DuplicateKeyError, change_log
+from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
+from dimstream.operators.merge import DuplicateKeyError, change_log, upsert_if_changed
 from dimstream.plans import countries as C
 from dimstream.plans import report as R
 from dimstream.plans import users as U
 from dimstream.plans.events import parse_day
 from dimstream.sinks.tables import create_report_table, replace_day, write_days
-from dimstream.sources.tables import COUNTRY_TABLE_SCHEMA, USER_TABLE_SCHEMA
 from dimstream.session import new_folder, unique_name
+from dimstream.sources import tables as T
+from dimstream.sources.landing import read_landing_lines, scan_csv_raw, scan_json_inferred
+from dimstream.sources.tables import COUNTRY_TABLE_SCHEMA, USER_TABLE_SCHEMA
+
+from .conftest import data_dir
 
 UTC = dt.timezone.utc
 
@@ -318,9 +323,6 @@ def test_write_days_leaves_other_days(spark, tmp_path):
 
 
 def test_small_steps(spark, tmp_path):
-    from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
-    from dimstream.sources.landing import read_landing_lines, scan_csv_raw, scan_json_inferred
-
     df = spark.createDataFrame([("a", ("x", 1)), ("b", None), (None, ("y", 2))], "k string, s struct<p: string, q: int>")
     assert flatten_struct(df, "s").columns == ["k", "p", "q"]
     assert sorted(map(tuple, count_by(df, ["k"], "s").collect()), key=repr) == sorted(
@@ -342,8 +344,6 @@ def test_small_steps(spark, tmp_path):
 
 
 def test_merge_keeps_and_inserts_keyless_rows(spark):
-    from dimstream.operators.merge import upsert_if_changed
-
     schema = "k string, v string"
     target = spark.createDataFrame([(None, "t-null"), ("a", "old"), ("a", "old2"), ("b", None)], schema)
     source = spark.createDataFrame([(None, "s-null"), ("a", "new"), ("c", "ins")], schema)
@@ -354,10 +354,6 @@ def test_merge_keeps_and_inserts_keyless_rows(spark):
 
 
 def test_clean_and_rejected_split_does_not_depend_on_projection(spark):
-    from dimstream.sources import tables as T
-
-    from .conftest import data_dir
-
     root = data_dir("sf0.01")
     users = U.parse_user_feed(T.user_feed(spark, root))
     countries = C.parse_country_feed(T.country_feed(spark, root))
