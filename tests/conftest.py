@@ -102,3 +102,15 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) ->
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
     )
+
+
+@pytest.fixture(autouse=True)
+def no_stream_left_running(request):
+    """Every streaming query a test starts must have finished when it ends."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        running = [q.name or str(q.id) for q in session.streams.active]
+        for q in session.streams.active:
+            q.stop()
+        assert not running, f"streaming queries left running: {running}"
