@@ -66,14 +66,34 @@ def _closes_at_end(brackets: Column) -> Column:
     return (n > 0) & F.aggregate(F.split(brackets, ""), start, step, lambda acc: ~acc["early"])
 
 
+def only_brace_is_last(body: Column) -> Column:
+    """True when the first ``}`` of ``body`` is its last character.
+
+    For a valid JSON value starting with ``{`` this alone proves that the
+    object ends at the last character, so the bracket skeleton is only
+    needed for bodies with nested objects or braces inside strings.
+    """
+    return F.instr(body, "}") == F.length(body)
+
+
+def bracket_skeleton(body: Column) -> Column:
+    """The brackets of ``body`` outside string literals."""
+    return F.regexp_replace(F.regexp_replace(body, _JSON_STRING, ""), r"[^\[\]{}]", "")
+
+
 def single_object(body: Column, variant: Column, skeleton: Column) -> Column:
     """True when ``body`` (already stripped) is exactly one JSON object.
 
     ``variant`` is its parse, which succeeds on a valid first value even when
-    text follows; ``skeleton`` holds the brackets outside string literals.
-    The object must then end at the last character.
+    text follows.  ``skeleton`` holds the brackets outside string literals
+    and may be NULL when :func:`only_brace_is_last` holds.  The object must
+    end at the last character.
     """
-    shape_ok = F.when(skeleton.rlike(_SINGLE_OBJECT_SHALLOW), F.lit(True)).otherwise(_closes_at_end(skeleton))
+    shape_ok = (
+        F.when(only_brace_is_last(body), F.lit(True))
+        .when(skeleton.rlike(_SINGLE_OBJECT_SHALLOW), F.lit(True))
+        .otherwise(_closes_at_end(skeleton))
+    )
     ok = variant.isNotNull() & body.startswith("{") & body.endswith("}") & shape_ok
     return F.coalesce(ok, F.lit(False))
 
@@ -148,7 +168,7 @@ def read_json_fields(df: DataFrame, text: str, fields: Sequence[JsonField], ok:
         *keep,
         "__b",
         F.try_parse_json(F.col("__b")).alias("__v"),
-        F.regexp_replace(F.regexp_replace(F.col("__b"), _JSON_STRING, ""), r"[^\[\]{}]", "").alias("__sk"),
+        F.when(~only_brace_is_last(F.col("__b")), bracket_skeleton(F.col("__b"))).alias("__sk"),
     )
     # The exact depth check (a lambda, evaluated without code generation)
     # gets a projection of its own so that it does not hold back the rest.
