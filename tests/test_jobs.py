@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimstream.jobs.loads import (
     ingest_topic_file,
+    load_countries_continuously,
     load_countries_into,
     load_users_continuously,
     load_users_into,
@@ -92,3 +93,32 @@ def test_continuous_user_load_equals_loads_of_each_wave(spark, tmp_path):
         load_users_into(spark, read_landing_lines(spark, str(wave_dir)), batched, "IN")
     assert rows(spark.table(streamed), USER_COLS) == rows(spark.table(batched), USER_COLS)
     assert {r.user_id: r.country_code for r in spark.table(streamed).collect()} == {"u1": "FR", "u2": "UNKNOWN"}
+
+
+def test_continuous_country_load_equals_loads_of_each_wave(spark, tmp_path):
+    land, ckpt, archive = (str(tmp_path / p) for p in ("landing", "ckpt", "archive"))
+    schema = T.COUNTRY_TABLE_SCHEMA
+    start = spark.createDataFrame([("US", "United States"), ("JP", None)], schema)
+    streamed, batched = unique_name("country_table"), unique_name("country_table")
+    seed_table(spark, streamed, schema, start)
+    seed_table(spark, batched, schema, start)
+    # Made-up country files arriving in two waves; the backup must be skipped.
+    waves = [
+        {"a.csv": ["country_code,country_name", "US,United States of America", "XX"],
+         "a.csv.bak": ["country_code,country_name", "US,Old Name"]},
+        {"b.csv": ["country_code,country_name", "JP,Japan", 'KR,"Korea, Republic of"']},
+    ]
+    for n, files in enumerate(waves):
+        wave_dir = tmp_path / f"wave{n}"
+        for rel, lines in files.items():
+            for root in (tmp_path / "landing", wave_dir):
+                root.mkdir(parents=True, exist_ok=True)
+                (root / rel).write_text("\n".join(lines) + "\n")
+        run_until_done([load_countries_continuously(spark, land, streamed, ckpt, archive_dir=archive)])
+        load_countries_into(spark, read_landing_lines(spark, str(wave_dir), "*.csv"), batched)
+    cols = ["country_code", "country_name"]
+    assert rows(spark.table(streamed), cols) == rows(spark.table(batched), cols)
+    assert dict(map(tuple, spark.table(streamed).collect())) == {
+        "US": "United States of America", "JP": None, "KR": "Korea, Republic of",
+    }
+
