@@ -1,6 +1,7 @@
 """Property tests: text written by Python's own CSV and JSON writers reads
-back to the same values.  Each example is a list of records evaluated in one
-Spark job, to keep the number of jobs small."""
+back to the same values, and a merge agrees with a brute-force MERGE on
+random tables with NULL keys, repeated target keys and NULL versions.  Each
+example is evaluated in one Spark job, to keep the number of jobs small."""
 
 from __future__ import annotations
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
 from dimstream.functions.messages import decode_messages
+from dimstream.operators.merge import upsert_if_newer
 
 # Field text without line breaks; quotes, commas and spaces included.
 field_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
@@ -62,3 +64,50 @@ def test_event_json_written_by_python_decodes(spark, events):
 
     for i, (event_id, user_id, kind, at, _) in enumerate(events):
         assert got[i] == (as_text(event_id), as_text(user_id), as_text(kind), at), values[i]
+
+
+keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))
+versions = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
+
+
+def brute_force_merge(target, source, null_safe):
+    """MERGE by hand: each target row is replaced by the source row with its
+    key when the rule holds; source rows whose key no target row has are
+    inserted; NULL keys never match."""
+
+    def newer(t_version, s_version):
+        if s_version is None:
+            return False
+        if t_version is None:
+            return null_safe
+        return s_version > t_version
+
+    by_key = {k: (k, v, tag) for k, v, tag in source if k is not None}
+    out = []
+    for k, v, tag in target:
+        match = by_key.get(k) if k is not None else None
+        out.append(match if match is not None and newer(v, match[1]) else (k, v, tag))
+    target_keys = {k for k, _, _ in target if k is not None}
+    out += [row for row in source if row[0] is None or row[0] not in target_keys]
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(keys, versions), max_size=12),
+    st.lists(st.tuples(keys, versions), max_size=8),
+    st.booleans(),
+)
+def test_merge_matches_brute_force(spark, target_rows, source_rows, null_safe):
+    target = [(k, v, f"t{i}") for i, (k, v) in enumerate(target_rows)]
+    seen, source = set(), []
+    for i, (k, v) in enumerate(source_rows):
+        if k is not None and k in seen:
+            continue  # a merge source holds one row per key
+        seen.add(k)
+        source.append((k, v, f"s{i}"))
+    schema = "k string, v int, tag string"
+    got = upsert_if_newer(
+        spark.createDataFrame(target, schema), spark.createDataFrame(source, schema), ["k"], "v", null_safe
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == brute_force_merge(target, source, null_safe)
