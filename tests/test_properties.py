@@ -1,6 +1,7 @@
 """Property tests: text written by Python's own CSV and JSON writers reads
-back to the same values, and a merge agrees with a brute-force MERGE on
-random tables with NULL keys, repeated target keys and NULL versions.  Each
+back to the same values, and merges, newest-per-key and change logs agree
+with brute-force versions on random tables with NULL keys, repeated keys
+and NULL versions.  Each
 example is evaluated in one Spark job, to keep the number of jobs small."""
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import csv
 import datetime as dt
 import io
 import json
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
 from dimstream.functions.messages import decode_messages
-from dimstream.operators.merge import upsert_if_newer
+from dimstream.operators.dedup import latest_per_key
+from dimstream.operators.merge import change_log, upsert_if_newer
 
 # Field text without line breaks; quotes, commas and spaces included.
 field_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
@@ -111,3 +114,42 @@ def test_merge_matches_brute_force(spark, target_rows, source_rows, null_safe):
         spark.createDataFrame(target, schema), spark.createDataFrame(source, schema), ["k"], "v", null_safe
     )
     assert sorted(map(tuple, got.collect()), key=repr) == brute_force_merge(target, source, null_safe)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(keys, versions, st.integers(min_value=0, max_value=3)), max_size=20))
+def test_newest_per_key_matches_brute_force(spark, rows):
+    data = [(k, v, tie, i) for i, (k, v, tie) in enumerate(rows)]
+    best = {}
+    for k, v, tie, i in data:
+        rank = (v is not None, v if v is not None else 0, tie, i)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, (k, v, tie, i))
+    want = sorted((row for _, row in best.values()), key=repr)
+    df = spark.createDataFrame(data, "k string, v int, tie int, i int")
+    got = latest_per_key(df, ["k"], "v", ["tie", "i"])
+    assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(keys, versions), max_size=12), st.lists(st.tuples(keys, versions), max_size=12))
+def test_change_log_matches_brute_force(spark, before, after):
+    def per_key(rows):
+        out = {}
+        for k, v in rows:
+            if k is not None:
+                out.setdefault(k, Counter())[v] += 1
+        return out
+
+    b, a = per_key(before), per_key(after)
+    want = {}
+    for k in set(b) | set(a):
+        if k not in b:
+            want[k] = "inserted"
+        elif k not in a:
+            want[k] = "deleted"
+        else:
+            want[k] = "unchanged" if b[k] == a[k] else "updated"
+    schema = "k string, v int"
+    got = change_log(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), "k")
+    assert {r.k: r.change for r in got.collect()} == want
