@@ -28,8 +28,12 @@ from dimstream.streaming.sources import file_messages
 
 @dataclass
 class LoadReport:
+    """The outcome of one load: the table after it, the audit counts
+    (``total_rows``, ``parsed_rows``, ``corrupt_rows``, ``missing_key_rows``)
+    and the folder holding the rejected lines with their reasons."""
+
     table: DataFrame
-    audit: dict
+    audit: dict[str, int]
     rejects_path: str
 
 
@@ -39,7 +43,7 @@ def seed_table(spark: SparkSession, name: str, schema: str, rows: DataFrame) ->
     return commit_table(spark, name, rows, new_folder(spark, "tables", name))
 
 
-def _finish_load(spark: SparkSession, name: str, plan, rejects_path: str) -> LoadReport:
+def _finish_load(spark: SparkSession, name: str, plan: U.UserLoad | C.CountryLoad, rejects_path: str) -> LoadReport:
     audit = plan.audit.collect()[0].asDict()
     plan.rejects.write.mode("errorifexists").parquet(rejects_path)
     table = commit_table(spark, name, plan.table, new_folder(spark, "tables", name))
