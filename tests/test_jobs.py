@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from dimstream.jobs import queries as Q
+
 from dimstream.jobs.loads import (
     ingest_topic_file,
     load_countries_continuously,
@@ -16,6 +19,7 @@ from dimstream.jobs.loads import (
     seed_table,
     stored_events,
 )
+from dimstream.operators.merge import DuplicateKeyError
 from dimstream.plans.users import latest_user_versions
 from dimstream.session import unique_name
 from dimstream.sources import tables as T
@@ -122,3 +126,23 @@ def test_continuous_country_load_equals_loads_of_each_wave(spark, tmp_path):
         "US": "United States of America", "JP": None, "KR": "Korea, Republic of",
     }
 
+
+
+def test_nightly_refresh_stops_at_a_conflicting_country_batch(spark, tmp_path):
+    root = tmp_path / "tables"
+    # Made-up input tables: one code with two names in the country batch.
+    feeds = {
+        "country_feed": ([("c.csv", 1, "country_code,country_name"), ("c.csv", 2, "US,A"), ("c.csv", 3, "US,B")],
+                         "file_path string, line_no bigint, line string"),
+        "country_dim": ([("US", "United States")], T.COUNTRY_TABLE_SCHEMA),
+        "user_feed": ([("u.json", 1, '{"user_id":"u1"}')], "file_path string, line_no bigint, line string"),
+        "user_dim": ([], T.USER_TABLE_SCHEMA),
+        "event_messages": ([], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"),
+    }
+    for name, (rows_, schema) in feeds.items():
+        spark.createDataFrame(rows_, schema).coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+    tables_before = {t.name for t in spark.catalog.listTables()}
+    with pytest.raises(DuplicateKeyError):
+        Q.nightly_refresh(spark, str(root))
+    created = {t.name for t in spark.catalog.listTables()} - tables_before
+    assert all(name.startswith("country_table") for name in created)
