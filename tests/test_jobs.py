@@ -1,5 +1,6 @@
-"""Laws of the loads and the ingestion run at the job level, on the shared
-test tables: repeating a load or an ingestion changes nothing."""
+"""Laws of the loads and the ingestion runs at the job level: repeating a
+load or an ingestion changes nothing, a continuous load equals loading each
+wave of files in turn, and the nightly chain stops at a failing load."""
 
 from __future__ import annotations
 
@@ -9,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstream.jobs import queries as Q
-
 from dimstream.jobs.loads import (
     ingest_topic_file,
     load_countries_continuously,
