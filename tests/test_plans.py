@@ -47,7 +47,8 @@ def test_report_day_filter_prunes_stored_partitions(spark, tmp_path):
 def test_decoded_filters_stay_above_the_decode(spark):
     events = decode_messages(T.event_messages(spark, data_dir("sf0.01")))
     plan = optimized(E.daily_active_users(events))
-    assert plan.count("try_parse_json") <= 1 and plan.count("parse_json") <= 1
+    # The parse is printed as VariantExpressionEvalUtils.parseJson.
+    assert plan.count("parseJson") == 1, plan
 
 
 def test_report_counts_before_joining(spark):
