@@ -82,3 +82,10 @@ def test_approximate_active_users_within_five_percent(spark):
     assert set(exact) == set(approx)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n, (day, n, approx[day])
+
+
+def test_merge_broadcasts_a_small_batch_instead_of_shuffling_the_table(spark):
+    root = data_dir("sf0.01")
+    plan = physical(Q.upsert_countries_if_changed(spark, root))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "SortMergeJoin" not in plan and "FullOuter" not in plan
