@@ -89,3 +89,16 @@ def test_merge_broadcasts_a_small_batch_instead_of_shuffling_the_table(spark):
     plan = physical(Q.upsert_countries_if_changed(spark, root))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan and "FullOuter" not in plan
+
+
+def test_stale_day_refresh_reads_the_events_once(spark):
+    root = data_dir("sf0.01")
+    report = R.activity_for_stale_days(
+        decode_messages(T.event_messages(spark, root)),
+        T.user_dim(spark, root),
+        T.country_dim(spark, root),
+        E.utc_instant("2026-01-21 00:00:00"),
+        F.lit(dt.date(2026, 1, 21)),
+    )
+    report.collect()
+    assert "ReusedExchange" in physical(report)
