@@ -68,6 +68,14 @@ def test_no_python_in_job_plans(spark):
         Q.parse_user_feed, Q.user_feed_field_census, Q.parse_country_feed, Q.country_feed_raw_fields,
         Q.latest_user_versions, Q.upsert_users_if_newer, Q.upsert_countries_if_changed, Q.user_countries,
         Q.country_daily_activity, Q.enriched_events, Q.top_users_by_events, Q.approx_daily_active_users,
+        Q.user_feed_audit, Q.user_feed_rejects, Q.select_user_landing_files, Q.purge_users_by_country,
+        Q.upsert_users_null_safe, Q.skipped_user_versions, Q.country_feed_audit, Q.country_feed_rejects,
+        Q.select_country_landing_files, Q.prepared_country_batch, Q.country_key_conflicts,
+        Q.upsert_countries_null_safe, Q.country_name_changes, Q.rejects_per_landing_file, Q.users_per_country,
+        Q.orphan_country_codes, Q.dimension_key_violations, Q.device_os_mix, Q.preview_user_table,
+        Q.inactive_users, Q.events_for_day, Q.duplicate_event_deliveries, Q.late_event_arrivals,
+        Q.days_needing_rerun, Q.topic_partition_offsets, Q.event_type_variants, Q.daily_event_type_counts,
+        Q.daily_active_users, Q.user_activity_summary, Q.user_day_event_counts, Q.unknown_user_events,
     ]
     for job in lazy_jobs:
         text = physical(job(spark, root))
