@@ -45,7 +45,7 @@ msg AS (
   FROM obj
 ), typed AS (
   SELECT *, {iso_value('k_ts', 'ts_text')} AS ts_val FROM kinds
-), judged AS (
+), checked AS (
   SELECT *, (o IS NOT NULL AND {text_ok('k_id')} AND {text_ok('k_user')} AND {text_ok('k_type')}
              AND {ts_ok('k_ts', 'ts_val')}) AS good
   FROM typed
@@ -56,7 +56,7 @@ msg AS (
          CASE WHEN good THEN json_extract_string(o, '$.event_type') END AS event_type,
          CASE WHEN good THEN ts_val END AS event_timestamp,
          CAST(timezone('UTC', CASE WHEN good THEN ts_val END) AS DATE) AS "date"
-  FROM judged
+  FROM checked
 )"""
 
 EVENT_COLS = '"partition", "offset", arrived_at, event_id, user_id, event_type, event_timestamp, "date"'

@@ -24,7 +24,7 @@ u_lines AS (
          CASE WHEN k_ver IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(o, '$.device.version') AS INTEGER) END
            AS ver_val
   FROM u_kinds
-), u_judged AS (
+), u_checked AS (
   SELECT *, (o IS NOT NULL AND {text_ok('k_user')} AND {text_ok('k_country')}
              AND {ts_ok('k_created', 'created_val')}
              AND (k_dev IS NULL OR k_dev = 'NULL' OR (k_dev = 'OBJECT'
@@ -39,7 +39,7 @@ u_lines AS (
          CASE WHEN good AND k_dev = 'OBJECT'
               THEN struct_pack(os := json_extract_string(o, '$.device.os'), version := ver_val) END AS device,
          CASE WHEN NOT good THEN line END AS corrupt_record
-  FROM u_judged
+  FROM u_checked
 )"""
 
 BATCH_USERS = f"""{PARSED_USERS}, batch_users AS (
