@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dimstream.llm import licenses, mixing, url_filter
 from dimstream.llm.exact_dedup import exact_duplicates
+from dimstream.llm.quality import score_quality
 from dimstream.llm.sharding import sharded
 from dimstream.sources.tables import read_table
 
@@ -47,3 +48,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in all documents."""
     notices = spark.createDataFrame(list(licenses.LICENSE_NOTICES), "license string, text string")
     return licenses.license_notices(read_table(spark, root, "documents"), notices)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learnt from the labelled ones."""
+    return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
