@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstream.llm import licenses, mixing, url_filter
+from dimstream.llm.decontamination import benchmark_matches
 from dimstream.llm.exact_dedup import exact_duplicates
 from dimstream.llm.quality import score_quality
 from dimstream.llm.sharding import sharded
@@ -53,3 +54,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learnt from the labelled ones."""
     return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold items of the benchmark, and which."""
+    return benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -26,6 +26,8 @@ _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = _BYTE.copy()
 _LOWER[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+_PLAIN = _LOWER.copy()
+_PLAIN[list(b".,;:!?'\")]}")] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _powers: dict[str, np.ndarray] = {}
@@ -70,9 +72,10 @@ class Words:
     ends: np.ndarray
     splits: np.ndarray
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """One hash per word; with ``lower``, A-Z count as a-z."""
-        values = _LOWER if lower else _BYTE
+    def hashes(self, lower: bool = False, plain: bool = False) -> np.ndarray:
+        """One hash per word; with ``lower``, A-Z count as a-z; with
+        ``plain``, that and marks such as a comma at its end don't count."""
+        values = _PLAIN if plain else _LOWER if lower else _BYTE
         out = np.empty(len(self.starts), dtype=np.uint64)
         i = 0
         while i < len(out):
