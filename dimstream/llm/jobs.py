@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from dimstream.llm import licenses, mixing, url_filter
 from dimstream.llm.decontamination import benchmark_matches
 from dimstream.llm.exact_dedup import exact_duplicates
+from dimstream.llm.near_dedup import Rule, near_duplicates
+from dimstream.llm.passages import without_repeats
 from dimstream.llm.quality import score_quality
 from dimstream.llm.sharding import sharded
 from dimstream.sources.tables import read_table
@@ -59,3 +61,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold items of the benchmark, and which."""
     return benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their runs of three words."""
+    return near_duplicates(read_table(spark, root, "documents"), Rule(words=3, percent=85))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest
+    of those that stay."""
+    kept = without_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
