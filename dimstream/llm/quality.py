@@ -196,6 +196,11 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _fit_on_labels(stats: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> QualityModel:
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label is not null")
+    return fit_quality(stats.where(~held_out(F.col("id"))).join(known, "id").select("stats", "label"))
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> DataFrame:
@@ -209,8 +214,7 @@ def score_quality(
     Other columns are not read; an empty table gives no rows.
     """
     stats = stored(document_statistics(docs, id_col, text_col), "document_statistics")
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label is not null")
-    model = fit_quality(stats.where(~held_out(F.col("id"))).join(known, "id").select("stats", "label"))
+    model = _fit_on_labels(stats, labels, id_col, label_col)
 
     @F.pandas_udf("double")
     def score(stats: pd.Series) -> pd.Series:
@@ -218,3 +222,24 @@ def score_quality(
 
     scored = stats.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), score("stats").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def good_documents(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> DataFrame:
+    """The documents that ``score_quality`` predicts to be good.
+
+    Only labelled documents are measured to learn from.  The others meet the
+    model where they are read, so no text is shuffled."""
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col)).distinct()
+    learnt_from = docs.where(~held_out(F.col(id_col))).join(known, id_col, "left_semi")
+    stats = stored(document_statistics(learnt_from, id_col, text_col), "document_statistics")
+    shared = docs.sparkSession.sparkContext.broadcast(_fit_on_labels(stats, labels, id_col, label_col))
+
+    @F.arrow_udf("boolean")
+    def is_good(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        scores = [shared.value.score(statistics_of(part.column("text")).astype(np.float64)) for part in in_groups([batch], "text")]
+        return pa.array(np.concatenate(scores) >= GOOD_SCORE if scores else [], pa.bool_())
+
+    return docs.where(is_good(F.col(text_col)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from dimstream.llm.quality import STATISTICS, fit_quality, isotonic, score_quality, statistics_of
+from dimstream.llm.quality import STATISTICS, fit_quality, good_documents, isotonic, score_quality, statistics_of
 
 
 @given(st.lists(st.tuples(st.floats(0, 1), st.integers(1, 9)), min_size=1, max_size=30))
@@ -63,3 +63,14 @@ def test_one_label_or_none(spark):
         assert {r.score for r in score_quality(docs, labels).collect()} == {want}
     assert score_quality(docs.limit(0), labels).count() == 0
     assert fit_quality(spark.createDataFrame([], "stats array<float>, label int")).score(np.zeros((1, len(STATISTICS)))) == 0.5
+
+
+def test_good_documents_are_those_predicted(spark):
+    texts = [None, "", *["plain words here"] * 20, *["BAD!! BAD!! BAD!!"] * 20]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, stats string")
+    labels = spark.createDataFrame([(i, int(i < 22)) for i in range(2, 42)], "doc_id long, quality int")
+    good = {r.doc_id for r in score_quality(docs, labels).collect() if r.predicted}
+    got = good_documents(docs, labels)
+    assert got.columns == docs.columns
+    assert {r.doc_id for r in got.collect()} == good and set(range(2, 22)) <= good and not good & set(range(22, 42))
+    assert good_documents(docs.limit(0), labels).count() == 0
