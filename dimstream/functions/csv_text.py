@@ -1,9 +1,8 @@
 """Splitting CSV lines into fields with built-in regular expressions.
 
-A field is either wholly enclosed in double quotes, where it may hold commas
-and a doubled quote stands for one quote, or unquoted text without commas or
-quotes.  A line that does not follow this grammar (an unterminated quote, a
-quote inside unquoted text, text after a closing quote) has no fields.
+A comma between double quotes does not end a field.  In a field that is
+wholly enclosed in quotes, a doubled quote stands for one quote; quotes
+elsewhere are text.  A line with an unterminated quote has no fields.
 """
 
 from __future__ import annotations
@@ -11,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'[^,"]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-WELL_FORMED_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
+_WHOLLY_QUOTED = r'^"(?:[^"]++|"")*+"\z'
+_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # Each field together with the comma before it; a comma is put in front of
 # the line so that every field, the first included, has one.
-_FIELD_AFTER_COMMA = f",({_QUOTED}|{_PLAIN})"
+_FIELD_AFTER_COMMA = f",({_FIELD})"
 
 
 def _unquote(token: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_replace(token, r'^"|"$', ""), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(token, r'^"|"\z', ""), '""', '"')
     return (
-        F.when(token.startswith('"'), inner)
+        F.when(token.rlike(_WHOLLY_QUOTED), inner)
         .when(token == "", F.lit(None).cast("string"))
         .otherwise(token)
     )

@@ -34,8 +34,8 @@ _SINGLE_OBJECT_SHALLOW = rf"^\{{{_LEVEL2}*+\}}$"
 
 # ISO-8601 date and time: 'yyyy-MM-dd', 'T' or space, 'HH:mm:ss', an optional
 # fraction of up to six digits and an optional 'Z' or +hh:mm / -hh:mm zone.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # JSON number kinds as reported by schema_of_variant.
 _NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")

@@ -134,13 +134,22 @@ class IngestRun:
 
 
 def ingest_topic_file(
-    spark: SparkSession, messages_path: str, run: IngestRun | None = None, dedup_delay: str | None = None
+    spark: SparkSession,
+    messages_path: str,
+    run: IngestRun | None = None,
+    dedup_delay: str | None = None,
+    max_files_per_trigger: int | None = None,
+    files_per_day: int | None = None,
+    spread: int | None = None,
 ) -> IngestRun:
     """Ingest every message available in a Parquet topic export, then stop.
 
     Passing the ``run`` of an earlier call resumes it (same checkpoint and
     output folder); without one a new pair is created.  ``dedup_delay``
     drops redelivered event ids within that event-time watermark.
+    ``max_files_per_trigger`` bounds a batch of a large export,
+    ``files_per_day`` the files that a batch adds to each date; ``spread``
+    deals a batch out to so many tasks, for an export of few files.
     """
     if run is None:
         base = new_folder(spark, "ingest")
@@ -150,13 +159,14 @@ def ingest_topic_file(
         rows.write.mode("append").parquet(f"{run.preview}/rows")
 
     queries = ingest_events(
-        file_messages(spark, messages_path),
+        file_messages(spark, messages_path, max_files_per_trigger=max_files_per_trigger),
         run.data,
         run.checkpoint,
         trigger={"availableNow": True},
         preview_checkpoint=f"{run.preview}/checkpoint",
         preview_sink=keep_preview,
-        spread=spark.sparkContext.defaultParallelism,
+        files_per_day=files_per_day,
+        spread=spread,
         dedup_delay=dedup_delay,
     )
     run_until_done(queries)

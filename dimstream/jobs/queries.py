@@ -275,7 +275,8 @@ def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def days_needing_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Report days before the cutoff that received messages after it."""
-    return E.days_needing_rerun(_events(spark, root), RERUN_CUTOFF)
+    late = T.event_messages(spark, root).where(F.col("timestamp") > E.utc_instant(RERUN_CUTOFF))
+    return E.days_needing_rerun(decode_messages(late), RERUN_CUTOFF)
 
 
 def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +401,10 @@ def ingest_events(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_events_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The event ingestion with redelivered event ids dropped inside a
-    10-minute event-time watermark; messages without an id are all kept."""
+    10-minute event-time watermark; messages without an id are all kept.
+
+    The whole topic is one batch here.  Over several batches, messages that
+    arrive later than the watermark allows would be dropped too."""
     run = ingest_topic_file(spark, T.table_path(root, "event_messages"), dedup_delay="10 minutes")
     return stored_events(spark, run)
 
@@ -418,9 +422,7 @@ def event_partition_counts(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final state of a stateful stream counting messages per day and event type."""
     base = new_folder(spark, "streams", "daily_type_counts")
-    counts = daily_type_counts_stream(
-        file_messages(spark, T.table_path(root, "event_messages")), spread=spark.sparkContext.defaultParallelism
-    )
+    counts = daily_type_counts_stream(file_messages(spark, T.table_path(root, "event_messages")))
     query = record_count_changes(counts, f"{base}/changes", f"{base}/checkpoint", trigger={"availableNow": True})
     run_until_done([query])
     return latest_counts(spark, f"{base}/changes")

@@ -61,7 +61,7 @@ def merge(
     broadcasts when its measured size allows, so the dimension is not
     shuffled; a shuffled left join can have a hot key split by adaptive
     execution), and the source rows whose key no target row holds are found
-    with an anti join against the target's distinct keys.  Target rows with
+    with an anti join against those of them that the target holds.  Target rows with
     a NULL key can never match: they bypass both joins instead of being
     hashed into one partition.  The source is read twice, so an expensive
     source is best staged first.
@@ -78,20 +78,28 @@ def merge(
     row = F.when(sr.isNotNull() & F.coalesce(replace_when(tr, sr), F.lit(False)), sr).otherwise(tr)
     matched_or_kept = t.join(s, cond, "left").select(*[row[c].alias(c) for c in cols])
     # The anti join also keeps source rows with a NULL key: they match nothing.
-    target_keys = target.where(keyed).select(*keys).distinct()
+    # Only table keys that the source holds matter, and finding them leaves the
+    # table where it is as long as the source's keys can be broadcast.
+    target_keys = target.where(keyed).select(*keys).join(source.where(keyed).select(*keys), list(keys), "left_semi").distinct()
     inserted = source.join(target_keys, list(keys), "left_anti").select(*cols)
     return matched_or_kept.unionByName(inserted).unionByName(target.where(~keyed).select(*cols))
 
 
 def upsert_if_newer(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], version_col: str, null_safe: bool = False
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version_col: str, null_safe: bool = False,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Replace a matched row only with a strictly newer version.
 
+    Raises :class:`DuplicateKeyError` if the source repeats a key;
+    ``check_keys=False`` skips that for a source made unique before.
+
     By default a NULL version on either side blocks the update, as SQL ``>``
     does.  With ``null_safe`` a NULL target version ranks as oldest, while a
     NULL source version still never replaces.
     """
+    if check_keys:
+        assert_unique_keys(source, keys)
 
     def rule(t: Column, s: Column) -> Column:
         newer = s[version_col] > t[version_col]
@@ -103,13 +111,17 @@ def upsert_if_newer(
 
 
 def upsert_if_changed(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], compare_cols: Sequence[str], null_safe: bool = False
+    target: DataFrame, source: DataFrame, keys: Sequence[str], compare_cols: Sequence[str], null_safe: bool = False,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Replace a matched row only when a tracked column differs.
 
     By default a NULL on either side is never different (SQL ``<>``).  With
-    ``null_safe`` NULL equals NULL and differs from any value.
+    ``null_safe`` NULL equals NULL and differs from any value.  Repeated
+    source keys are treated as by :func:`upsert_if_newer`.
     """
+    if check_keys:
+        assert_unique_keys(source, keys)
 
     def rule(t: Column, s: Column) -> Column:
         changed = F.lit(False)

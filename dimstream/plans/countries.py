@@ -25,7 +25,7 @@ KEY = "country_code"
 def raw_fields(feed: DataFrame) -> DataFrame:
     """Untyped preview: every non-empty line of ``.csv`` files, header
     included, split into its fields."""
-    lines = landing_lines(feed, COUNTRY_SUFFIX)
+    lines = landing_lines(feed, COUNTRY_SUFFIX, keep_spaces=True)
     fields = csv_fields(F.col("line"))
     return lines.select("file_path", "line_no", fields.alias("fields")).select(
         "file_path", "line_no", "fields", field_count(F.col("fields")).alias("field_count")
@@ -43,7 +43,7 @@ def parse_country_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
 def parse_country_feed(feed: DataFrame, suffix: str | None = COUNTRY_SUFFIX, keep_line: bool = False) -> DataFrame:
     """Permissive typed read of the data lines (header skipped) of files
     ending in ``suffix``; ``None`` reads every file."""
-    return parse_country_lines(landing_lines(feed, suffix, skip_header=True), keep_line)
+    return parse_country_lines(landing_lines(feed, suffix, skip_header=True, keep_spaces=True), keep_line)
 
 
 def country_feed_rejects(feed: DataFrame) -> DataFrame:
@@ -83,7 +83,6 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
 
 def upsert_countries(table: DataFrame, batch: DataFrame, null_safe: bool = False) -> DataFrame:
     """Merge a batch after checking that it has one row per code."""
-    merge.assert_unique_keys(batch, [KEY])
     return merge.upsert_if_changed(
         table.select(*COUNTRY_COLUMNS), batch.select(*COUNTRY_COLUMNS), [KEY], ["country_name"], null_safe
     )

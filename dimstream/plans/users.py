@@ -96,7 +96,7 @@ def purge_country(table: DataFrame, code: str) -> DataFrame:
 
 
 def upsert_users(table: DataFrame, batch: DataFrame, null_safe: bool = False) -> DataFrame:
-    return merge.upsert_if_newer(table.select(*USER_COLUMNS), batch.select(*USER_COLUMNS), [KEY], "created_at", null_safe)
+    return merge.upsert_if_newer(table.select(*USER_COLUMNS), batch.select(*USER_COLUMNS), [KEY], "created_at", null_safe, check_keys=False)
 
 
 @dataclass

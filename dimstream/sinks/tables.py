@@ -50,9 +50,12 @@ def commit_table(spark: SparkSession, name: str, new_version: DataFrame, locatio
 
 def write_days(report: DataFrame, path: str, partition_col: str = "date") -> None:
     """Write a report partitioned by date, replacing the partitions of the
-    days present in ``report`` and leaving every other day untouched."""
+    days present in ``report`` and leaving every other day untouched.  Each
+    day's rows are gathered first, so a day gets few files; a very large day
+    is still written by several tasks."""
     (
-        report.write.mode("overwrite")
+        report.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

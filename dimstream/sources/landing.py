@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +36,18 @@ def select_files(lines: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def landing_lines(lines: DataFrame, suffix: str | None, skip_header: bool = False) -> DataFrame:
+def landing_lines(
+    lines: DataFrame, suffix: str | None, skip_header: bool = False, keep_spaces: bool = False
+) -> DataFrame:
     """Lines of files ending in ``suffix`` (all files when None) that are not
-    blank; with ``skip_header`` the first line of each file is dropped."""
+    blank; with ``skip_header`` the first line of each file is dropped, with
+    ``keep_spaces`` only empty lines count as blank (spaces are a CSV field)."""
     out = lines.select(*LINE_COLUMNS)
     if suffix is not None:
         out = out.where(has_suffix(F.col("file_path"), suffix))
     if skip_header:
         out = out.where(F.col("line_no") > 1)
-    return out.where(~is_blank(F.col("line")))
+    return out.where(F.length("line") > 0 if keep_spaces else ~is_blank(F.col("line")))
 
 
 def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
@@ -90,8 +94,8 @@ def read_landing_lines(spark: SparkSession, directory: str, glob: str = "*") ->
     reader = spark.read.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     try:
         files = reader.load(directory)
-    except Exception as exc:  # a missing directory means nothing to load
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:  # a missing directory means nothing to load
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], "file_path string, line_no bigint, line string")
         raise
     return number_lines(text_with_splits(files), directory)

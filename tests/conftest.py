@@ -33,6 +33,7 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         # A session zone far from UTC: results must not depend on it.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
+from dimstream.functions.json_text import iso_timestamp
 from dimstream.functions.messages import decode_messages, encode_events, message_rejects
 from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
-from dimstream.operators.merge import DuplicateKeyError, change_log, upsert_if_changed
+from dimstream.operators.merge import DuplicateKeyError, change_log, upsert_if_changed, upsert_if_newer
 from dimstream.plans import countries as C
 from dimstream.plans import report as R
 from dimstream.plans import users as U
@@ -190,7 +191,10 @@ def test_csv_fields_grammar(spark):
         ' a , b ': [" a ", " b "],
         'VX,"unterminated': None,
         'a"b,c': None,
-        '"a"b': None,
+        '"a"b': ['"a"b'],
+        'FR,La "Belle" France': ["FR", 'La "Belle" France'],
+        'x,say "a,b" now': ["x", 'say "a,b" now'],
+        "  ": ["  "],
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: r.f for r in df.select("line", csv_fields(F.col("line")).alias("f")).collect()}
@@ -365,3 +369,31 @@ def test_clean_and_rejected_split_does_not_depend_on_projection(spark):
         assert parsed.where(F.col("corrupt_record").isNotNull()).select("line_no").count() + whole + parsed.where(
             F.col("corrupt_record").isNull() & F.col(key).isNull()
         ).select(key).count() == parsed.select("line_no").count()
+
+
+def test_merge_refuses_repeated_source_keys(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    source = spark.createDataFrame([("a", 2), ("a", 3), (None, 4), (None, 5)], "k string, v int")
+    with pytest.raises(DuplicateKeyError):
+        upsert_if_newer(target, source, ["k"], "v")
+    with pytest.raises(DuplicateKeyError):
+        upsert_if_changed(target, source, ["k"], ["v"])
+    assert upsert_if_newer(target, source.where("v <> 3"), ["k"], "v").count() == 3
+
+
+def test_time_with_a_line_break_is_no_time(spark):
+    rows = spark.createDataFrame([("2026-01-01T10:00:00Z",), ("2026-01-01T10:00:00Z\n",)], "t string")
+    assert [r.t is None for r in rows.select(iso_timestamp(F.col("t")).alias("t")).collect()] == [False, True]
+
+
+def test_spaces_are_a_csv_row(spark):
+    rows = [("a.csv", 1, "country_code,country_name"), ("a.csv", 2, "  "), ("a.csv", 3, "")]
+    feed = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    assert [r.fields for r in C.raw_fields(feed).collect()] == [["country_code", "country_name"], ["  "]]
+    assert [r.corrupt_record for r in C.parse_country_feed(feed).collect()] == ["  "]
+
+
+def test_repeated_names_in_ignored_fields_do_no_harm(spark):
+    line = '{"user_id": "u1", "extra": {"k": 1, "k": 2}}'
+    feed = spark.createDataFrame([("a.json", 1, line)], "file_path string, line_no long, line string")
+    assert [(r.user_id, r.corrupt_record) for r in U.parse_user_feed(feed).collect()] == [("u1", None)]
