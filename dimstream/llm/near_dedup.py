@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimstream.llm.bloom import possible
 from dimstream.llm.components import components
 from dimstream.llm.storage import stored
 from dimstream.llm.words import in_groups, mixed, runs, words_of
@@ -190,7 +191,9 @@ def _confirmed_links(rows: DataFrame, classes: DataFrame, rule: Rule) -> DataFra
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "shingles", pa.array(sets, pa.binary()))
 
-    near = rows.join(_neighbourhoods(classes), "id").select("id", "hood", "parts", "central", "text")
+    hoods = stored(_neighbourhoods(classes), "neighbourhoods")
+    # Most texts have no neighbour; the filter spares them the join's shuffle.
+    near = possible(rows, hoods, "id").join(hoods, "id").select("id", "hood", "parts", "central", "text")
     sets = stored(near.mapInArrow(full_sets, "id long, hood long, parts int, central long, shingles binary"), "sets")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)

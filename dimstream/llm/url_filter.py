@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A block of the filter is so many 64-bit words with one bit for each entry.
-BLOCK_WORDS = 4
-#: The filter has 8 entries or fewer to a block, up to so many blocks (8 MB).
-#: A longer list makes it less selective, never wrong.
-ENTRIES_PER_BLOCK, MAX_BLOCKS = 8, 1 << 18
+from dimstream.llm.bloom import possible
 
 #: Decisions for the sites of the crawl, as (entry, verdict).
 CRAWL_RULES = (
@@ -50,25 +46,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _places(entry: Column, blocks: int) -> list[tuple[Column, Column]]:
-    """For each word of the entry's block: its number and the entry's bit."""
-    spread = F.xxhash64(entry, F.lit("bits"))
-    first = F.pmod(F.xxhash64(entry), F.lit(blocks)) * BLOCK_WORDS
-    bits = [F.shiftrightunsigned(spread, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BLOCK_WORDS)]
-    return [(first + i, F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for i, bit in enumerate(bits)]
-
-
-def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
-    """One row and column: the filter's words as an array, for the strings in
-    column ``entry``."""
-    spark = entries.sparkSession
-    places = F.array(*[F.struct(w.alias("word"), b.alias("bits")) for w, b in _places(F.col("entry"), blocks)])
-    words = entries.select(F.explode(places).alias("p")).groupBy("p.word").agg(F.bit_or("p.bits").alias("bits"))
-    every = spark.range(blocks * BLOCK_WORDS).withColumnRenamed("id", "word").join(words, "word", "left")
-    pairs = F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
-    return every.agg(pairs.getField("bits").alias("words"))
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None, url_col: str = "url") -> DataFrame:
     """The pages with ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -91,8 +68,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     known = rules.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
     if not known:
         return _with_verdicts(pages, url_col, new, None)
-    blocks = min(MAX_BLOCKS, sum(r["n"] for r in known) // ENTRIES_PER_BLOCK + 1)
-    words = bloom_filter(rules, blocks).scalar()
 
     urls = pages.select(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")).distinct()
     labels = F.split("host", r"\.")
@@ -104,8 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
         .select("host", "path", "end", F.explode("lengths").alias("length"))
         .select("host", "path", F.concat("end", F.substring(F.col("path"), F.lit(1), F.col("length"))).alias("entry"))
     )
-    for word, bit in _places(F.col("entry"), blocks):
-        lookups = lookups.where(F.get(words, word.cast("int")).bitwiseAND(bit) != 0)
+    lookups = possible(lookups, rules, "entry")
     rule = F.when(F.col("is_rule"), F.col("entry")).alias("rule")
     longest = F.max_by(F.struct(rule, "verdict"), F.struct("is_rule", F.length("entry"), "entry"))
     found = lookups.join(rules, "entry").groupBy("host", "path").agg(longest.alias("best"))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from dimstream.llm.url_filter import CRAWL_RULES, bloom_filter, judge_urls
+from dimstream.llm.url_filter import CRAWL_RULES, judge_urls
 
 URLS = [
     None,
@@ -68,10 +68,3 @@ def test_blocked_sites_yield_to_rules(spark):
 def test_without_rules_or_pages(spark):
     assert {r.verdict for r in judged(spark, URLS, []).collect()} == {"allow"}
     assert judged(spark, [], CRAWL_RULES).count() == 0
-
-
-def test_filter_has_few_bits_set(spark):
-    entries = spark.createDataFrame([(f"e{i}",) for i in range(80)], "entry string")
-    words = bloom_filter(entries, 10).first().words
-    assert len(words) == 40
-    assert 0 < sum(bin(w & (2**64 - 1)).count("1") for w in words) <= 320
