@@ -131,12 +131,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     its words and is no first occurrence.  Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    seeds = stored(_seed_rows(rows, window), "seeds")
+    seeds = _seed_rows(rows, window)
     twice = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
     known = seeds.join(twice, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    found = stored(_window_rows(rows.join(stored(known, "document_seeds"), "id"), window), "windows")
-    firsts = found.where("not again").groupBy("run", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    later = found.where("not again").join(firsts.where("first < last"), ["run", "check"]).where("id > first")
+    found = stored(_window_rows(rows.join(known, "id"), window), "windows")
+    firsts = found.where("not again").groupBy("run", "check").agg(F.min("id").alias("first"))
+    later = found.where("not again").join(firsts, ["run", "check"]).where("id > first")
     places = later.select("id", "start").unionAll(found.where("again").select("id", "start"))
     starts = stored(places.groupBy("id").agg(F.collect_list("start").alias("starts")), "repeats")
     return _without_windows(rows.join(starts, "id", "left"), window).withColumnRenamed("id", id_col)
