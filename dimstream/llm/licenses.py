@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimstream.llm.storage import stored
+
 #: Public licence notices, as (licence, text).
 LICENSE_NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -91,7 +93,9 @@ def license_notices(
     wanted = templates.select("license", pairs.alias("template")).distinct().where("size(template) > 0")
     n = F.size("template")
     sizes = F.sequence(F.ceil(n / widest - 1e-9).cast("int"), F.floor(n * widest + 1e-9).cast("int"))
-    wanted = wanted.withColumn("pairs", F.explode(sizes))
+    # Stored, its size is known before the join, so that Spark can broadcast it
+    # from the start instead of shuffling all texts first.
+    wanted = stored(wanted.withColumn("pairs", F.explode(sizes)), "license_templates")
 
     lines = F.split(F.col(text_col), "\n")
     units = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("notice")))
