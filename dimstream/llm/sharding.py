@@ -56,7 +56,7 @@ def directory(sizes: DataFrame, max_bytes: int) -> pd.DataFrame:
         # No more than 2 ** step sums for each overfull bucket.
         sums = inside.groupBy(deeper).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows")).toPandas()
         for bits in range(1, step + 1):
-            level = sums.groupby(sums["prefix"] >> (step - bits))[["bytes", "rows"]].sum()
+            level = sums.groupby(sums["prefix"].to_numpy() >> (step - bits))[["bytes", "rows"]].sum()
             level = level[np.isin(level.index.to_numpy() >> 1, overfull)]
             full = (level["bytes"] > max_bytes) & (level["rows"] > 1) & (depth + bits < CODE_BITS)
             fits = level[~full]
