@@ -28,7 +28,7 @@ from dimstream.plans import events as E
 from dimstream.plans import report as R
 from dimstream.plans import users as U
 from dimstream.session import new_folder, unique_name
-from dimstream.sinks.tables import create_report_table, replace_day, write_days
+from dimstream.sinks.tables import create_report_table, replace_day, stage, write_days
 from dimstream.sources import tables as T
 from dimstream.sources.landing import select_files
 from dimstream.streaming.counts import daily_type_counts_stream, latest_counts, record_count_changes
@@ -273,10 +273,15 @@ def late_event_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return E.late_arrivals(_events(spark, root))
 
 
+def _stale_days(messages: DataFrame, cutoff: str) -> DataFrame:
+    # The cutoff applies to the messages themselves, so the scan skips old ones.
+    late = messages.where(F.col("timestamp") > E.utc_instant(cutoff))
+    return E.days_needing_rerun(decode_messages(late), cutoff)
+
+
 def days_needing_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Report days before the cutoff that received messages after it."""
-    late = T.event_messages(spark, root).where(F.col("timestamp") > E.utc_instant(RERUN_CUTOFF))
-    return E.days_needing_rerun(decode_messages(late), RERUN_CUTOFF)
+    return _stale_days(T.event_messages(spark, root), RERUN_CUTOFF)
 
 
 def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -339,12 +344,15 @@ def _write_day(spark: SparkSession, report: DataFrame, day: str) -> DataFrame:
     return spark.table(name).where(F.col("date") == F.lit(E.parse_day(day))).select(*REPORT_COLUMNS)
 
 
+def _read_days(spark: SparkSession, path: str) -> DataFrame:
+    schema = "user_id string, country_name string, event_count bigint, date date"
+    return spark.read.schema(schema).parquet(path).select(*REPORT_COLUMNS)
+
+
 def _write_days(spark: SparkSession, report: DataFrame) -> DataFrame:
     path = new_folder(spark, "reports", "by_day")
     write_days(report, path)
-    return spark.read.schema("user_id string, country_name string, event_count bigint, date date").parquet(path).select(
-        *REPORT_COLUMNS
-    )
+    return _read_days(spark, path)
 
 
 def daily_user_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -372,11 +380,26 @@ def activity_report_backfill(spark: SparkSession, root: str) -> DataFrame:
     return _write_days(spark, R.activity_backfill(_events(spark, root), users, countries))
 
 
+def refresh_report(
+    messages: DataFrame, users: DataFrame, countries: DataFrame, path: str, cutoff: str = RERUN_CUTOFF
+) -> DataFrame:
+    """Rebuild the days of the report at ``path`` that received messages after
+    the cutoff, leave its other days as they are, and return the rebuilt days."""
+    spark = messages.sparkSession
+    stale = stage(_stale_days(messages, cutoff).select("date"), new_folder(spark, "stale_days"))
+    write_days(R.activity_on(decode_messages(messages), users, countries, stale), path)
+    return _read_days(spark, path).join(F.broadcast(stale), "date", "left_semi").select(*REPORT_COLUMNS)
+
+
 def refresh_stale_report_days(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report rebuilt for the days that received messages after the cutoff."""
+    """The daily report as it stood at the cutoff, with the days rebuilt that
+    received messages after it; returns those days."""
     users, countries = _dims(spark, root)
-    cutoff, cutoff_day = E.utc_instant(RERUN_CUTOFF), F.lit(E.parse_day(RERUN_CUTOFF[:10]))
-    return _write_days(spark, R.activity_for_stale_days(_events(spark, root), users, countries, cutoff, cutoff_day))
+    messages = T.event_messages(spark, root)
+    path = new_folder(spark, "reports", "by_day")
+    before = messages.where(F.col("timestamp") <= E.utc_instant(RERUN_CUTOFF))
+    write_days(R.activity_backfill(decode_messages(before), users, countries), path)
+    return refresh_report(messages, users, countries, path)
 
 
 def country_daily_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -71,26 +71,15 @@ def activity_backfill(events: DataFrame, users: DataFrame, countries: DataFrame)
     return activity_for_days(events, users, countries, F.col("date").isNotNull())
 
 
-def activity_for_stale_days(
-    events: DataFrame, users: DataFrame, countries: DataFrame, cutoff: Column, cutoff_day: Column
-) -> DataFrame:
-    """The report for the days before ``cutoff_day`` that received a message
-    after ``cutoff``, over all of those days' events.
+def activity_on(events: DataFrame, users: DataFrame, countries: DataFrame, days: DataFrame) -> DataFrame:
+    """The report for the days listed in ``days`` (column ``date``).
 
-    One pass over the events: the per-(user, day) counts also record whether
-    any of the day's messages arrived late, the stale days are read from
-    those counts, and the report keeps the counts of the stale days.  Both
-    uses share one shuffle, which Spark computes once.
+    The list has one row per calendar day at most, so every task can hold it
+    and events of other days go before they are counted.
     """
-    late = (F.col("arrived_at") > cutoff) & (F.col("date") < cutoff_day)
-    counts = (
-        events.where(F.col("date").isNotNull())
-        .groupBy("user_id", "date")
-        .agg(F.count("event_id").alias("_n"), F.max(late).alias("_late"))
-    )
-    stale = counts.where(F.col("_late")).select("date").distinct()
-    kept = counts.join(stale, "date", "left_semi").drop("_late")
-    return _finish(left_lookup(kept, user_rows(users, countries), ["user_id"], ["country_name"]))
+    listed = F.broadcast(days.select("date").distinct())
+    counts = _per_user_day(events.join(listed, "date", "left_semi"))
+    return _finish(left_lookup(counts, user_rows(users, countries), ["user_id"], ["country_name"]))
 
 
 def country_daily_activity(events: DataFrame, users: DataFrame, countries: DataFrame) -> DataFrame:

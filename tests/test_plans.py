@@ -11,6 +11,7 @@ from dimstream.jobs import queries as Q
 from dimstream.operators.dedup import latest_per_key
 from dimstream.plans import events as E
 from dimstream.plans import report as R
+from dimstream.sinks.tables import write_days
 from dimstream.sources import tables as T
 from dimstream.streaming.ingest import read_stored_events
 
@@ -99,14 +100,19 @@ def test_merge_broadcasts_a_small_batch_instead_of_shuffling_the_table(spark):
     assert "SortMergeJoin" not in plan and "FullOuter" not in plan
 
 
-def test_stale_day_refresh_reads_the_events_once(spark):
-    root = data_dir("sf0.01")
-    report = R.activity_for_stale_days(
-        decode_messages(T.event_messages(spark, root)),
-        T.user_dim(spark, root),
-        T.country_dim(spark, root),
-        E.utc_instant("2026-01-21 00:00:00"),
-        F.lit(dt.date(2026, 1, 21)),
-    )
-    report.collect()
-    assert "ReusedExchange" in physical(report)
+def test_cutoff_reaches_the_scan(spark):
+    plan = physical(Q.days_needing_rerun(spark, data_dir("sf0.01")))
+    assert "GreaterThan(timestamp" in plan, plan
+
+
+def test_refresh_replaces_stale_days_only(spark, tmp_path):
+    root, path = data_dir("sf0.01"), str(tmp_path / "report")
+    stale = min(r.date for r in Q.days_needing_rerun(spark, root).collect())
+    # A made-up report: one day without late messages, one that is stale.
+    old = [("nobody", "Nowhere", 7, dt.date(2001, 1, 1)), ("nobody", "Nowhere", 7, stale)]
+    write_days(spark.createDataFrame(old, "user_id string, country_name string, event_count long, date date"), path)
+    dims = T.user_dim(spark, root), T.country_dim(spark, root)
+    rebuilt = Q.refresh_report(T.event_messages(spark, root), *dims, path)
+    assert rebuilt.where(F.col("date") == F.lit(stale)).count() > 0
+    left = spark.read.parquet(path).where("user_id = 'nobody'").select("date").collect()
+    assert [r.date for r in left] == [dt.date(2001, 1, 1)]
