@@ -14,6 +14,7 @@ works the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -122,9 +123,28 @@ def _kind(sub: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(sub), r"^[A-Z]+", 0)
 
 
-def _raw(field: JsonField, sub: Column, kind: Column) -> Column:
+def number_text(body: Column, name: str) -> Column:
+    """The number held by the top-level field ``name`` as it is written in
+    ``body``, a valid JSON object; empty text when the field is not found,
+    as with a name written with escapes or values nested over three deep.
+
+    A parsed number loses its spelling (``1.50``, ``1e3``).  The pattern steps
+    over whole strings and nested values, so that only top-level names match;
+    of a repeated name the last one counts, as in the parse.
+    """
+    nested = r"[{\[](?:" + _JSON_STRING + r"|[^\"{}\[\]]++)*+[}\]]"
+    for _ in range(2):
+        nested = r"[{\[](?:" + _JSON_STRING + r"|[^\"{}\[\]]++|" + nested + r")*+[}\]]"
+    key = '"' + re.escape(name) + r'"\s*+:\s*+'
+    skipped = rf"(?:(?!{key})(?:{_JSON_STRING}|[^\"{{}}\[\]]++|{nested}))*+"
+    return F.regexp_extract(body, rf"^\{{(?:{skipped}{key}(-?[0-9][0-9.eE+-]*+)?+)++", 1)
+
+
+def _raw(field: JsonField, sub: Column, kind: Column, body: Column) -> Column:
     if field.kind == "text":
-        return F.when(kind.isin("STRING", *_NUMBER_KINDS), F.variant_get(sub, "$", "string"))
+        text = F.variant_get(sub, "$", "string")
+        written = F.nullif(number_text(body, field.path.removeprefix("$.")), F.lit(""))
+        return F.when(kind == "STRING", text).when(kind.isin(*_NUMBER_KINDS), F.coalesce(written, text))
     if field.kind in ("string", "timestamp"):
         return F.when(kind == "STRING", F.variant_get(sub, "$", "string"))
     if field.kind == "int":
@@ -144,6 +164,12 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
+def iso_date(text: Column) -> Column:
+    """Parse ``yyyy-MM-dd`` text into a date; NULL for any other text and for
+    days that do not exist."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+
+
 def _typed(field: JsonField, raw: Column, kind: Column) -> tuple[Column, Column]:
     absent = kind.isNull() | (kind == "VOID")
     if field.kind == "timestamp":
@@ -172,14 +198,16 @@ def read_json_fields(df: DataFrame, text: str, fields: Sequence[JsonField], ok:
     )
     # The exact depth check (a lambda, evaluated without code generation)
     # gets a projection of its own so that it does not hold back the rest.
-    staged = staged.select(*keep, "__v", single_object(F.col("__b"), F.col("__v"), F.col("__sk")).alias("__obj"))
+    staged = staged.select(*keep, "__b", "__v", single_object(F.col("__b"), F.col("__v"), F.col("__sk")).alias("__obj"))
     staged = staged.select(
         *keep,
+        "__b",
         "__obj",
         *[F.variant_get(F.col("__v"), f.path, "variant").alias(f"__s{i}") for i, f in enumerate(fields)],
     )
     staged = staged.select(
         *keep,
+        "__b",
         "__obj",
         *[F.col(f"__s{i}") for i in range(len(fields))],
         *[_kind(F.col(f"__s{i}")).alias(f"__k{i}") for i in range(len(fields))],
@@ -188,7 +216,7 @@ def read_json_fields(df: DataFrame, text: str, fields: Sequence[JsonField], ok:
         *keep,
         "__obj",
         *[F.col(f"__k{i}") for i in range(len(fields))],
-        *[_raw(f, F.col(f"__s{i}"), F.col(f"__k{i}")).alias(f"__r{i}") for i, f in enumerate(fields)],
+        *[_raw(f, F.col(f"__s{i}"), F.col(f"__k{i}"), F.col("__b")).alias(f"__r{i}") for i, f in enumerate(fields)],
     )
     typed = [_typed(f, F.col(f"__r{i}"), F.col(f"__k{i}")) for i, f in enumerate(fields)]
     staged = staged.select(

@@ -69,6 +69,29 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
+#: The event fields with the time as plain text, whatever it says.
+_FIELDS_WITH_TIME_TEXT = (*EVENT_FIELDS[:3], J.JsonField("_time", "$.event_timestamp", "string"))
+
+
+def repair_day_first(messages: DataFrame) -> DataFrame:
+    """Undecodable messages whose only fault is a time written day first, as
+    ``dd/MM/yyyy HH:mm:ss``, decoded with that time read as UTC.
+
+    A message with such a time never decodes as it stands, so one pass over
+    the messages finds them.
+    """
+    base = messages.select(
+        "partition", "offset", F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("__text")
+    )
+    read = J.read_json_fields(base, "__text", _FIELDS_WITH_TIME_TEXT, ok="decoded").where("decoded")
+    day_first = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})\z"
+    time = J.iso_timestamp(F.regexp_replace("_time", day_first, "$3-$2-$1T$4"))
+    repaired = read.where(F.col("_time").rlike(day_first)).withColumn("event_timestamp", time)
+    return repaired.where(F.col("event_timestamp").isNotNull()).select(
+        "partition", "offset", "arrived_at", *EVENT_COLUMNS, utc_date(F.col("event_timestamp")).alias("date")
+    )
+
+
 # Six fraction digits and an explicit UTC zone, so that encoding keeps every
 # microsecond and decoding does not depend on any time zone setting.
 _JSON_WRITE_OPTIONS = {

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dimstream.operators.quality import load_audit
 from dimstream.plans import countries as C
 from dimstream.plans import users as U
 from dimstream.session import new_folder
@@ -37,14 +38,15 @@ class LoadReport:
     rejects_path: str
 
 
-def seed_table(spark: SparkSession, name: str, schema: str, rows: DataFrame) -> DataFrame:
+def seed_table(spark: SparkSession, name: str, schema: str, rows: DataFrame, provider: str = "parquet") -> DataFrame:
     """Create ``name`` (if absent) and make ``rows`` its current contents."""
-    create_table_if_absent(spark, name, schema, new_folder(spark, "tables", name, "empty"))
+    create_table_if_absent(spark, name, schema, new_folder(spark, "tables", name, "empty"), provider)
     return commit_table(spark, name, rows, new_folder(spark, "tables", name))
 
 
-def _finish_load(spark: SparkSession, name: str, plan: U.UserLoad | C.CountryLoad, rejects_path: str) -> LoadReport:
-    audit = plan.audit.collect()[0].asDict()
+def _finish_load(
+    spark: SparkSession, name: str, plan: U.UserLoad | C.CountryLoad, audit: dict[str, int], rejects_path: str
+) -> LoadReport:
     plan.rejects.write.mode("errorifexists").parquet(rejects_path)
     table = commit_table(spark, name, plan.table, new_folder(spark, "tables", name))
     return LoadReport(table=table, audit=audit, rejects_path=rejects_path)
@@ -57,17 +59,24 @@ def load_users_into(spark: SparkSession, feed: DataFrame, name: str, purge_code:
     create_table_if_absent(spark, name, USER_TABLE_SCHEMA, new_folder(spark, "tables", name, "empty"))
     parsed = stage(U.parse_user_feed(feed, keep_line=True), new_folder(spark, "staged", "user_feed"))
     plan = U.plan_user_load(parsed, spark.table(name), purge_code)
-    return _finish_load(spark, name, plan, new_folder(spark, "rejects", "user_feed"))
+    audit = plan.audit.collect()[0].asDict()
+    return _finish_load(spark, name, plan, audit, new_folder(spark, "rejects", "user_feed"))
 
 
-def load_countries_into(spark: SparkSession, feed: DataFrame, name: str) -> LoadReport:
+def load_countries_into(
+    spark: SparkSession, feed: DataFrame, name: str, on_audit: Callable[[dict[str, int]], None] | None = None
+) -> LoadReport:
     """Load landing CSV lines into the country table ``name``.  Raises
-    ``DuplicateKeyError`` before anything is written when the batch holds
-    one code with two names."""
+    ``DuplicateKeyError`` before the table is changed when the batch holds
+    one code with two names.  ``on_audit`` receives the audit counts before
+    that check, so that they are known for a failed load too."""
     create_table_if_absent(spark, name, COUNTRY_TABLE_SCHEMA, new_folder(spark, "tables", name, "empty"))
     parsed = stage(C.parse_country_feed(feed, keep_line=True), new_folder(spark, "staged", "country_feed"))
+    audit = load_audit(parsed, [C.KEY]).collect()[0].asDict()
+    if on_audit is not None:
+        on_audit(audit)
     plan = C.plan_country_load(parsed, spark.table(name))
-    return _finish_load(spark, name, plan, new_folder(spark, "rejects", "country_feed"))
+    return _finish_load(spark, name, plan, audit, new_folder(spark, "rejects", "country_feed"))
 
 
 def _load_each_batch(

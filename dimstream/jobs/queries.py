@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstream.functions.messages import decode_messages, encode_events, message_rejects
+from dimstream.functions.messages import decode_messages, encode_events, message_rejects, repair_day_first
 from dimstream.jobs.loads import (
     ingest_topic_file,
     load_countries_into,
@@ -22,9 +22,11 @@ from dimstream.jobs.loads import (
     stored_events,
 )
 from dimstream.operators import merge
+from dimstream.plans import behaviour as B
 from dimstream.plans import countries as C
 from dimstream.plans import dimensions as D
 from dimstream.plans import events as E
+from dimstream.plans import history as H
 from dimstream.plans import report as R
 from dimstream.plans import users as U
 from dimstream.session import new_folder, unique_name
@@ -115,9 +117,45 @@ def skipped_user_versions(spark: SparkSession, root: str) -> DataFrame:
     return U.skipped_versions(T.user_dim(spark, root), latest_user_versions(spark, root), PURGE_CODE)
 
 
+def user_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected lines that a user load set aside, read back."""
+    return spark.read.parquet(_load_users(spark, root).rejects_path)
+
+
+def load_users_keeping_table_format(spark: SparkSession, root: str) -> DataFrame:
+    """A full user load into a table stored as ORC, which it stays."""
+    name = unique_name("user_table_orc")
+    seed_table(spark, name, T.USER_TABLE_SCHEMA, T.user_dim(spark, root), provider="orc")
+    load_users_into(spark, T.user_feed(spark, root), name, PURGE_CODE)
+    return spark.table(name)
+
+
+def user_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: user files, versions, the newest version and how many days it lags behind."""
+    return U.feed_freshness(T.user_feed(spark, root))
+
+
+def user_country_history(spark: SparkSession, root: str) -> DataFrame:
+    """The country of each user over time, as periods without gaps or overlaps."""
+    return H.user_country_history(T.user_feed(spark, root), T.user_dim(spark, root))
+
+
 # ---------------------------------------------------------------- countries
 
 
+def country_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The line counts that a country load reports, also when conflicting names then stop it."""
+    name = unique_name("country_table")
+    seed_table(spark, name, T.COUNTRY_TABLE_SCHEMA, T.country_dim(spark, root))
+    reported: list[dict[str, int]] = []
+    try:
+        load_countries_into(spark, T.country_feed(spark, root), name, on_audit=reported.append)
+    except merge.DuplicateKeyError:
+        pass  # the counts were reported before the load stopped
+    counts = [(reported[0]["total_rows"], reported[0]["parsed_rows"])]
+    return spark.createDataFrame(counts, "total_rows bigint, parsed_rows bigint")
+
+
 def country_feed_raw_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty '.csv' landing line split into its fields, header included."""
     return C.raw_fields(T.country_feed(spark, root))
@@ -289,6 +327,27 @@ def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     return E.partition_offsets(T.event_messages(spark, root))
 
 
+def repair_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages rejected only for a time written day first, decoded after all."""
+    return repair_day_first(T.event_messages(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each user, ended by more than 30 minutes without an event."""
+    return B.user_sessions(E.distinct_events(_events(spark, root)))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: users who viewed, then clicked, then purchased."""
+    steps = E.distinct_events(_events(spark, root)).select("date", "user_id", "event_type", "event_timestamp")
+    return B.purchase_funnel(stage(steps, new_folder(spark, "staged", "distinct_events")))
+
+
+def activity_by_country_at_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Events and users per day and the country that the user had at the time."""
+    return H.activity_by_country_at_event_time(_events(spark, root), user_country_history(spark, root))
+
+
 def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
     """Raw event type spellings per normalised type, with message counts."""
     return E.event_type_variants(_events(spark, root))

@@ -110,3 +110,5 @@ SELECT t.country_code, t.country_name AS old_name, s.country_name AS new_name
 FROM country_dim t JOIN batch_countries s ON t.country_code = s.country_code
 WHERE t.country_name <> s.country_name"""
 
+
+COUNTRY_LOAD_AUDIT_SQL = f"SELECT total_rows, parsed_rows FROM ({COUNTRY_FEED_AUDIT_SQL})"

@@ -147,3 +147,48 @@ GROUP BY user_id, "date\""""
 INACTIVE_USERS_SQL = f"""WITH {DECODED_EVENTS}
 SELECT DISTINCT user_id FROM user_dim WHERE user_id IS NOT NULL
 AND user_id NOT IN (SELECT user_id FROM decoded WHERE "date" = DATE '2026-01-14' AND user_id IS NOT NULL)"""
+
+_FIRST_DELIVERIES = f"""{DECODED_EVENTS}, first_deliveries AS (
+  SELECT * FROM decoded WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, "partition", "offset") = 1
+)"""
+
+USER_SESSIONS_SQL = f"""WITH {_FIRST_DELIVERIES}, timed AS (
+  SELECT user_id, event_id, event_type, event_timestamp,
+         epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER (
+           PARTITION BY user_id ORDER BY event_timestamp, event_id)) AS pause
+  FROM first_deliveries WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 1800000000) OVER (
+           PARTITION BY user_id ORDER BY event_timestamp, event_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM timed
+)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, visit"""
+
+PURCHASE_FUNNEL_SQL = f"""WITH {_FIRST_DELIVERIES}, d AS (
+  SELECT "date" AS day, user_id AS who, event_type AS kind, event_timestamp AS moment FROM first_deliveries
+  WHERE "date" IS NOT NULL
+), v AS (
+  SELECT day, who, min(moment) AS moment FROM d WHERE kind = 'view' AND who IS NOT NULL GROUP BY day, who
+), c AS (
+  SELECT day, who, min(d.moment) AS moment FROM d JOIN v USING (day, who) WHERE kind = 'click' AND d.moment > v.moment GROUP BY day, who
+), p AS (
+  SELECT DISTINCT day, who FROM d JOIN c USING (day, who) WHERE kind = 'purchase' AND d.moment > c.moment
+)
+SELECT day AS "date", (SELECT count(*) FROM v WHERE v.day = days.day) AS viewed,
+       (SELECT count(*) FROM c WHERE c.day = days.day) AS clicked,
+       (SELECT count(*) FROM p WHERE p.day = days.day) AS purchased
+FROM (SELECT DISTINCT day FROM d) days"""
+
+REPAIR_REJECTED_MESSAGES_SQL = f"""WITH {DECODED_EVENTS}, day_first AS (
+  SELECT *, try_cast(regexp_replace(ts_text, '(..)/(..)/(....) (.*)', '\\3-\\2-\\1T\\4Z') AS TIMESTAMPTZ) AS repaired
+  FROM checked
+  WHERE NOT good AND o IS NOT NULL AND {text_ok('k_id')} AND {text_ok('k_user')} AND {text_ok('k_type')}
+    AND k_ts = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)
+SELECT "partition", "offset", arrived_at, json_extract_string(o, '$.event_id') AS event_id,
+       json_extract_string(o, '$.user_id') AS user_id, json_extract_string(o, '$.event_type') AS event_type,
+       repaired AS event_timestamp, CAST(timezone('UTC', repaired) AS DATE) AS "date"
+FROM day_first WHERE repaired IS NOT NULL"""

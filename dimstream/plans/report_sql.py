@@ -4,7 +4,7 @@ and ``dimstream.plans.dimensions``."""
 
 from dimstream.plans.countries_sql import LOADED_COUNTRIES, PARSED
 from dimstream.plans.events_sql import DECODED_EVENTS
-from dimstream.plans.users_sql import LOADED_USERS, PARSED_USERS, USER_COLS
+from dimstream.plans.users_sql import COUNTRY_PERIODS, LOADED_USERS, PARSED_USERS, USER_COLS
 
 
 def user_rows_cte(users: str = "user_dim", countries: str = "country_dim") -> str:
@@ -103,3 +103,10 @@ EVENT_TYPE_VARIANTS_SQL = f"""WITH {DECODED_EVENTS}
 SELECT lower(trim(event_type)) AS normalized_type, event_type, count(*) AS messages
 FROM decoded GROUP BY lower(trim(event_type)), event_type"""
 
+
+ACTIVITY_BY_COUNTRY_AT_EVENT_TIME_SQL = f"""WITH {DECODED_EVENTS}, {COUNTRY_PERIODS}
+SELECT e."date", p.country_code, count(e.event_id) AS event_count, count(DISTINCT e.user_id) AS users
+FROM decoded e LEFT JOIN country_periods p
+  ON e.user_id = p.user_id AND p.valid_from <= e.event_timestamp
+ AND (p.valid_to IS NULL OR p.valid_to > e.event_timestamp)
+GROUP BY e."date", p.country_code"""

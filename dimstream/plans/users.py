@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimstream.functions import json_text as J
+from dimstream.functions.messages import utc_date
 from dimstream.operators import dedup, merge, quality
 from dimstream.operators.lookup import fill_unknown
 from dimstream.sources.landing import landing_lines
@@ -80,6 +81,23 @@ def field_census(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(feed: DataFrame) -> DataFrame:
+    """Per landing day, named by the folder that holds the file: files,
+    versions, the newest version and its age in days at landing.  Files in
+    folders that name no day share the NULL day."""
+    clean, _ = quality.split_corrupt(parse_user_feed(feed), [KEY])
+    folder = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
+    return (
+        clean.groupBy(J.iso_date(folder).alias("landing_date"))
+        .agg(
+            F.count_distinct("file_path").alias("files"),
+            F.count(F.lit(1)).alias("versions"),
+            F.max("created_at").alias("newest_version"),
+        )
+        .withColumn("days_behind", F.date_diff("landing_date", utc_date(F.col("newest_version"))))
+    )
+
+
 def latest_user_versions(feed: DataFrame) -> DataFrame:
     """The user batch: the newest clean version of each user, NULL country
     marked ``UNKNOWN``.  Ties go to the later file, then the later line."""

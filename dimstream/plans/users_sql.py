@@ -136,3 +136,33 @@ SELECT user_id, source_created_at, target_created_at,
             WHEN source_created_at = target_created_at THEN 'equal' ELSE 'older' END AS reason
 FROM kept
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY target_created_at ASC NULLS FIRST) = 1"""
+
+USER_FEED_FRESHNESS_SQL = f"""WITH {PARSED_USERS}, landed AS (
+  SELECT *, regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS folder
+  FROM parsed_users WHERE corrupt_record IS NULL AND user_id IS NOT NULL
+), dated AS (
+  SELECT *, CASE WHEN regexp_full_match(folder, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(folder AS DATE) END
+    AS landing_date
+  FROM landed
+), days AS (
+  SELECT landing_date, count(DISTINCT file_path) AS files, count(*) AS versions, max(created_at) AS newest_version
+  FROM dated GROUP BY landing_date
+)
+SELECT *, CAST(landing_date - CAST(timezone('UTC', newest_version) AS DATE) AS INTEGER) AS days_behind FROM days"""
+
+COUNTRY_PERIODS = f"""{PARSED_USERS}, known_versions AS (
+  SELECT user_id, created_at, coalesce(country_code, 'UNKNOWN') AS country_code, 0 AS stored, file_path, line_no
+  FROM parsed_users WHERE corrupt_record IS NULL
+  UNION ALL
+  SELECT user_id, created_at, coalesce(country_code, 'UNKNOWN'), 1, '', 0 FROM user_dim
+), one_per_time AS (
+  SELECT * FROM known_versions WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, created_at
+    ORDER BY stored DESC, file_path DESC, line_no DESC, country_code DESC) = 1
+), country_periods AS (
+  SELECT user_id, country_code, created_at AS valid_from,
+         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS valid_to
+  FROM one_per_time
+)"""
+
+USER_COUNTRY_HISTORY_SQL = f"WITH {COUNTRY_PERIODS} SELECT * FROM country_periods"

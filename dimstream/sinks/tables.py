@@ -1,9 +1,10 @@
 """Writing dimensions, staged results and reports.
 
-Dimensions are catalog tables stored as Parquet.  A load never overwrites
-the files it reads: it writes the new version of the whole table to a fresh
-folder and then points the table at it with ``ALTER TABLE ... SET
-LOCATION``, a single catalog change.  Reports are Parquet folders
+Dimensions are catalog tables.  A load never overwrites the files it reads:
+for a table of plain files it writes the new version of the whole table, in
+the table's own format, to a fresh folder and then points the table at it with
+``ALTER TABLE ... SET LOCATION``, a single catalog change.  Table formats with
+versions of their own replace their rows themselves.  Reports are Parquet folders
 partitioned by date where a run replaces only the days it computed.
 """
 
@@ -38,11 +39,30 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: str, location
     return True
 
 
+#: Formats whose tables are folders of files that a table can be pointed at.
+FILE_FORMATS = ("parquet", "orc")
+
+
+def table_format(spark: SparkSession, name: str) -> str:
+    """The format that a catalog table is stored in, in lower case."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    return details.where(F.col("col_name") == "Provider").collect()[0]["data_type"].lower()
+
+
 def commit_table(spark: SparkSession, name: str, new_version: DataFrame, location: str) -> DataFrame:
-    """Write ``new_version`` to the fresh folder ``location`` and make it the
-    table's contents.  Readers see either the old or the new version."""
-    columns = spark.table(name).columns
-    new_version.select(*columns).write.mode("errorifexists").parquet(location)
+    """Make ``new_version`` the table's contents.  Readers see either the old
+    or the new version.
+
+    A table of plain files gets them in the fresh folder ``location``.  Other
+    tables, such as Iceberg's, must support an atomic overwrite; Spark raises
+    an error for those that do not, and the table stays as it is.
+    """
+    rows = new_version.select(*spark.table(name).columns)
+    stored_as = table_format(spark, name)
+    if stored_as not in FILE_FORMATS:
+        rows.writeTo(_quote(name)).overwrite(F.lit(True))
+        return spark.table(name)
+    rows.write.mode("errorifexists").format(stored_as).save(location)
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
-from dimstream.functions.json_text import iso_timestamp
-from dimstream.functions.messages import decode_messages, encode_events, message_rejects
+from dimstream.functions.json_text import iso_date, iso_timestamp
+from dimstream.functions.messages import decode_messages, encode_events, message_rejects, utc_date
 from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
 from dimstream.operators.merge import DuplicateKeyError, change_log, upsert_if_changed, upsert_if_newer
 from dimstream.plans import countries as C
 from dimstream.plans import report as R
 from dimstream.plans import users as U
+from dimstream.plans.behaviour import purchase_funnel, user_sessions
 from dimstream.plans.events import parse_day
 from dimstream.sinks.tables import create_report_table, replace_day, write_days
 from dimstream.session import new_folder, unique_name
@@ -397,3 +398,73 @@ def test_repeated_names_in_ignored_fields_do_no_harm(spark):
     line = '{"user_id": "u1", "extra": {"k": 1, "k": 2}}'
     feed = spark.createDataFrame([("a.json", 1, line)], "file_path string, line_no long, line string")
     assert [(r.user_id, r.corrupt_record) for r in U.parse_user_feed(feed).collect()] == [("u1", None)]
+
+
+def test_numbers_keep_their_spelling(spark):
+    """Made-up records: a number in a text field is returned as written."""
+    lines = {
+        '{"user_id": 1.50, "country_code": 1e3}': ("1.50", "1e3"),
+        '{"x": {"user_id": 7}, "note": "\\"user_id\\": 8", "user_id":-0}': ("-0", None),
+        '{"l": [[{"user_id": 1}], "}"], "user_id" : 123456789012345678901234567890123456789012345 }': (
+            "123456789012345678901234567890123456789012345",
+            None,
+        ),
+        '{"user_id": 1.0, "country_code": "2.0", "user_id": 2.00}': ("2.00", "2.0"),
+    }
+    rows = U.parse_user_feed(lines_df(spark, "u/a.json", list(lines))).orderBy("line_no").collect()
+    assert [(r.user_id, r.country_code) for r in rows] == list(lines.values())
+
+
+def test_numbers_in_very_long_records_keep_their_spelling(spark):
+    """The search for the written number must not exhaust the stack."""
+    fields = ", ".join(f'"f{i}": [{i}, {{"user_id": "{i}"}}]' for i in range(50_000))
+    line = "{" + fields + ', "user_id": 2.50}'
+    assert U.parse_user_feed(lines_df(spark, "u/a.json", [line])).first().user_id == "2.50"
+
+
+def test_iso_date_is_null_for_other_text(spark):
+    texts = ["2026-02-28", "2026-02-30", "2026-2-3", "", None, "2026-02-28\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d for r in df.select("i", iso_date(F.col("t")).alias("d")).orderBy("i").collect()]
+    assert got == [dt.date(2026, 2, 28), None, None, None, None, None]
+
+
+def behaviour_events(spark, rows):
+    """Made-up events ``(user, type, time)``."""
+    events = spark.createDataFrame([(u, k, ts(t)) for u, k, t in rows], "user_id string, event_type string, event_timestamp timestamp")
+    return events.withColumn("date", utc_date(F.col("event_timestamp")))
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    events = behaviour_events(
+        spark,
+        [
+            ("a", "view", "2026-01-01 23:45:00"),
+            ("a", "purchase", "2026-01-02 00:15:00"),  # exactly the gap: same visit, past midnight
+            ("a", "purchase ", "2026-01-02 00:45:00.000001"),  # a microsecond more: next visit
+            ("b", "purchase", "2026-01-02 00:15:00"),
+            (None, "view", "2026-01-02 00:15:00"),
+        ],
+    )
+    got = utc_rows(user_sessions(events), "user_id", "session_start", "session_end", "events", "purchases")
+    assert sorted(got) == [
+        ("a", "2026-01-01 23:45:00.000000", "2026-01-02 00:15:00.000000", 2, 1),
+        ("a", "2026-01-02 00:45:00.000001", "2026-01-02 00:45:00.000001", 1, 0),
+        ("b", "2026-01-02 00:15:00.000000", "2026-01-02 00:15:00.000000", 1, 1),
+    ]
+
+
+def test_funnel_needs_the_steps_in_order(spark):
+    day = "2026-01-01 10:00:0"
+    events = behaviour_events(
+        spark,
+        [
+            ("all", "view", day + "1"), ("all", "click", day + "2"), ("all", "purchase", day + "3"),
+            ("late", "view", day + "1"), ("late", "purchase", day + "2"), ("late", "click", day + "3"),
+            ("tie", "view", day + "1"), ("tie", "click", day + "1"), ("tie", "purchase", day + "2"),
+            ("none", "click", day + "1"), (None, "view", day + "1"),
+            ("other", "View", "2026-01-02 10:00:00"),
+        ],
+    )
+    got = [tuple(r) for r in purchase_funnel(events).orderBy("date").collect()]
+    assert got == [(dt.date(2026, 1, 1), 3, 2, 1), (dt.date(2026, 1, 2), 0, 0, 0)]

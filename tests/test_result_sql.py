@@ -75,6 +75,15 @@ CASES = {
     "country_name_changes": (Q.country_name_changes, CS.COUNTRY_NAME_CHANGES_SQL),
     "rejects_per_landing_file": (Q.rejects_per_landing_file, RS.REJECTS_PER_LANDING_FILE_SQL),
     "event_type_variants": (Q.event_type_variants, RS.EVENT_TYPE_VARIANTS_SQL),
+    "user_load_rejects": (Q.user_load_rejects, US.USER_FEED_REJECTS_SQL),
+    "load_users_keeping_table_format": (Q.load_users_keeping_table_format, US.LOAD_USERS_SQL),
+    "user_feed_freshness": (Q.user_feed_freshness, US.USER_FEED_FRESHNESS_SQL),
+    "user_country_history": (Q.user_country_history, US.USER_COUNTRY_HISTORY_SQL),
+    "country_load_audit": (Q.country_load_audit, CS.COUNTRY_LOAD_AUDIT_SQL),
+    "repair_rejected_messages": (Q.repair_rejected_messages, ES.REPAIR_REJECTED_MESSAGES_SQL),
+    "user_sessions": (Q.user_sessions, ES.USER_SESSIONS_SQL),
+    "purchase_funnel": (Q.purchase_funnel, ES.PURCHASE_FUNNEL_SQL),
+    "activity_by_country_at_event_time": (Q.activity_by_country_at_event_time, RS.ACTIVITY_BY_COUNTRY_AT_EVENT_TIME_SQL),
 }
 
 
