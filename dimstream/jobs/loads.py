@@ -87,9 +87,11 @@ def _load_each_batch(
     archive_dir: str | None,
     trigger: dict | None,
     load: Callable[[DataFrame], LoadReport],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load(number_lines(batch, landing_dir))
+        lines = number_lines(batch, landing_dir)
+        load(lines if prepare is None else prepare(lines))
 
     stream = landing_file_stream(spark, landing_dir, glob, archive_dir)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
@@ -104,17 +106,23 @@ def load_users_continuously(
     archive_dir: str | None = None,
     purge_code: str | None = "IN",
     trigger: dict | None = None,
+    glob: str = "*.json",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Load every new ``.json`` landing file into the user table once, as
     files arrive, archiving them after they are loaded.
 
+    Where files carry other names in the landing folder, ``glob`` selects
+    them and ``prepare`` gives the numbered lines ``(file_path, line_no,
+    line)`` the paths of the original ``.json`` files.
+
     Each micro-batch of new files is one full load (:func:`load_users_into`).
     A batch replayed after a failure loads the same files again, which
     leaves the same table: a load repeated on the same input changes nothing.
     """
     return _load_each_batch(
-        spark, landing_dir, "*.json", checkpoint, archive_dir, trigger,
-        lambda lines: load_users_into(spark, lines, name, purge_code),
+        spark, landing_dir, glob, checkpoint, archive_dir, trigger,
+        lambda lines: load_users_into(spark, lines, name, purge_code), prepare,
     )
 
 
