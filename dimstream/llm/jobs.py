@@ -50,7 +50,7 @@ def equal_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in all documents."""
     notices = spark.createDataFrame(list(licenses.LICENSE_NOTICES), "license string, text string")
-    return licenses.license_notices(read_table(spark, root, "documents"), notices)
+    return licenses.all_notices(read_table(spark, root, "documents"), notices)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

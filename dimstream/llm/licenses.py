@@ -4,11 +4,16 @@ Each line of a text, and the text as a whole, is normalised to lower-case
 words and compared with the licence templates.  Two bags of word pairs reach
 a Dice coefficient only if their sizes are close, so a unit of text meets only
 the templates whose size admits a match; most units meet none.
+
+Notices that are wrapped over lines, or stand within a line of prose, are
+found as stretches of words.  A stretch that reaches the coefficient lacks few
+pairs of its template, so it holds one of the template's longest pairs; only
+texts with such a pair are looked at closely.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstream.llm.storage import stored
@@ -115,3 +120,149 @@ def license_notices(
     return met.groupBy("id", "line_no", "notice").agg(best).select(
         F.col("id").alias(id_col), "line_no", "best.license", (-F.col("best.unlike")).alias("dice"), "notice"
     )
+
+
+def notice_stretches(
+    docs: DataFrame,
+    templates: DataFrame,
+    min_dice: float = MIN_DICE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The stretches of consecutive words that match a template, wherever
+    lines break: ``id_col``, ``line_no`` and ``last_line`` (where the stretch
+    begins and ends, from 1), ``license``, ``dice`` and ``notice``.
+
+    Of stretches that overlap the most similar one counts, then the longest.
+    ``templates`` is as for ``license_notices``; its word pairs become part of
+    the query, so it should be a list of notices, not a corpus.
+    """
+    widest = (2 - min_dice) / min_dice
+    pairs = word_pairs(normal_words(F.col("text")))
+    wanted = templates.select("license", pairs.alias("template")).distinct().where("size(template) > 0")
+    n = F.size("template")
+    wanted = wanted.withColumns(
+        {"least": F.ceil(n / widest - 1e-9).cast("int"), "reach": F.floor(n * widest + 1e-9).cast("int")}
+    )
+    # A match has at least ``least`` of the n pairs, so one of any n - least + 1.
+    by_length = F.array_sort(F.transform("template", lambda p: F.struct((-F.length(p)).alias("short"), p.alias("pair"))))
+    rare = F.slice(by_length, F.lit(1), n - F.col("least") + 1)
+    wanted = stored(wanted.withColumn("rare", F.array_distinct(rare["pair"])), "license_stretches")
+    known = [r.pair for r in wanted.select(F.explode("template").alias("pair")).distinct().collect()]
+
+    def pair_at(i: Column) -> Column:
+        return F.lower(F.concat_ws(" ", F.get("words", i), F.get("words", i + 1)))
+
+    words = F.filter(F.split(F.col(text_col), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: pair_at(i).isin(known))
+    hits = F.transform(places, lambda i: F.struct(i.alias("at"), pair_at(i).alias("pair")))
+    near = (
+        docs.where(F.length(text_col) > 0)
+        .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words.alias("words"))
+        .select("id", "text", hits.alias("hits"))
+        .join(wanted, F.arrays_overlap(F.col("hits.pair"), F.col("rare")))
+        .withColumn("own", F.filter("hits", lambda h: F.array_contains("template", h["pair"])))
+        .withColumn("own", F.transform("own", _with_last_equal))
+        .withColumn("found", F.filter(F.transform("own", _best_stretch), lambda s: s["dice"] >= min_dice))
+    )
+    some = F.size("found") > 0
+    pieces = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    line_of_word = F.flatten(
+        F.transform(
+            F.split("text", "\n"),
+            lambda line, i: F.array_repeat(i + 1, F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+"))),
+        )
+    )
+    first, last = F.col("stretch.first"), F.col("stretch.last") + 1  # the last pair's second word
+    # Unlike explode, explode_outer lets no filter go below it that would find the stretches twice.
+    found = (
+        near.withColumns({"pieces": F.when(some, pieces), "lines": F.when(some, line_of_word)})
+        .select("id", F.xxhash64("text").alias("text"), "license", "pieces", "lines", F.explode_outer("found").alias("stretch"))
+        .where("stretch is not null")
+        .select(
+            "id",
+            "text",
+            F.struct(
+                (-F.col("stretch.dice")).alias("unlike"),
+                (first - last).alias("short"),
+                first.alias("first"),
+                last.alias("last"),
+                "license",
+                F.get("lines", first).alias("line_no"),
+                F.get("lines", last).alias("last_line"),
+                F.regexp_replace(F.array_join(F.slice("pieces", first + 1, last - first + 1), ""), r"\s+$", "").alias("notice"),
+            ).alias("stretch"),
+        )
+    )
+    # Stretches are chosen within each chain of overlapping ones.
+    in_order = Window.partitionBy("id", "text").orderBy("stretch.first", "stretch.last")
+    before = F.max("stretch.last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("stretch.first") > before, F.lit(True)).cast("int")
+    chains = found.withColumn("apart", apart).withColumn("chain", F.sum("apart").over(in_order))
+    chosen = chains.groupBy("id", "text", "chain").agg(F.array_sort(F.collect_list("stretch")).alias("all"))
+    return chosen.select("id", "text", F.explode(F.aggregate("all", F.slice("all", 1, 0), _unless_overlapped)).alias("s")).select(
+        F.col("id").alias(id_col), "s.line_no", "s.last_line", "s.license", (-F.col("s.unlike")).alias("dice"), "s.notice"
+    )
+
+
+def _with_last_equal(hit: Column, i: Column) -> Column:
+    """A hit's place, and where the earlier hit is that uses up the template's
+    pairs of its kind: a stretch with both in it has one too many."""
+    reach = F.col("reach")
+    earlier = F.slice("own", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, reach))
+    equal = F.filter(earlier, lambda h: h["pair"] == hit["pair"])
+    held = F.size(F.filter("template", lambda p: p == hit["pair"]))
+    return F.struct(hit["at"].alias("at"), F.coalesce(F.get(equal, F.size(equal) - held)["at"], F.lit(-1)).alias("full"))
+
+
+def _best_stretch(start: Column, i: Column) -> Column:
+    """The stretch from a hit on that is most similar to the template; null if
+    too few hits are within reach."""
+    end = start["at"] + F.col("reach")
+
+    def longer(best: Column, hit: Column) -> Column:
+        common = best["common"] + ((hit["at"] < end) & (hit["full"] < start["at"])).cast("int")
+        dice = 2.0 * common / (F.size("template") + hit["at"] - start["at"] + 1)
+        better = (hit["at"] < end) & (dice > best["dice"])
+        return F.struct(
+            common.alias("common"),
+            F.when(better, dice).otherwise(best["dice"]).alias("dice"),
+            start["at"].alias("first"),
+            F.when(better, hit["at"]).otherwise(best["last"]).alias("last"),
+        )
+
+    none = F.struct(
+        F.lit(0).alias("common"), F.lit(0.0).alias("dice"), start["at"].alias("first"), start["at"].alias("last")
+    )
+    enough = F.get("own", i + F.col("least") - 1)["at"] < end
+    return F.when(enough, F.aggregate(F.slice("own", i + 1, F.col("reach")), none, longer))
+
+
+def _unless_overlapped(kept: Column, stretch: Column) -> Column:
+    overlaps = F.exists(kept, lambda k: (k["first"] <= stretch["last"]) & (stretch["first"] <= k["last"]))
+    return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(stretch)))
+
+
+def all_notices(
+    docs: DataFrame,
+    templates: DataFrame,
+    min_dice: float = MIN_DICE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """What ``license_notices`` finds, and the stretches of text that match a
+    template elsewhere, with the line in which they begin.
+
+    A stretch is left out if a line that it touches, or the whole text, is
+    listed for the same licence.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key")
+    texts = docs.select(key, F.col(text_col).alias("text"))
+    units = license_notices(texts, templates, min_dice, "key", "text")
+    stretches = notice_stretches(texts, templates, min_dice, "key", "text").alias("s")
+    listed = units.select("key", "license", "line_no").alias("u")
+    same = (F.col("s.key") == F.col("u.key")) & (F.col("s.license") == F.col("u.license"))
+    touched = (F.col("u.line_no") == 0) | F.col("u.line_no").between(F.col("s.line_no"), F.col("s.last_line"))
+    others = stretches.join(listed, same & touched, "left_anti").drop("last_line")
+    found = units.unionByName(others)
+    return found.select(F.col("key.id").alias(id_col), "line_no", "license", "dice", "notice").distinct()

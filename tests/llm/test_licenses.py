@@ -3,7 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from dimstream.llm.licenses import LICENSE_NOTICES, MIN_DICE, license_notices
+from dimstream.llm.licenses import LICENSE_NOTICES, MIN_DICE, all_notices, license_notices, notice_stretches
 
 
 def pairs(text):
@@ -54,3 +54,52 @@ def test_notices_match_brute_force(spark):
 def test_no_documents(spark):
     templates = spark.createDataFrame(list(LICENSE_NOTICES), "license string, text string")
     assert license_notices(spark.createDataFrame([], "doc_id long, text string"), templates).count() == 0
+
+
+def best_stretch(text, notice):
+    """The highest coefficient of any stretch of words, by trying them all."""
+    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    template, best = pairs(notice), 0
+    size = template.total()
+    for a in range(len(words)):
+        left, common = dict(template), 0
+        for n, pair in enumerate(zip(words[a:], words[a + 1 : a + 2 * size]), 1):
+            if left.get(pair):
+                left[pair] -= 1
+                common += 1
+                best = max(best, 2 * common / (n + size))
+    return best
+
+
+def test_wrapped_notices_and_notices_in_prose(spark):
+    # Made-up documents around real notices.
+    notices = [t for _, t in LICENSE_NOTICES]
+    prose = " ".join(f"w{i % 37}" for i in range(40))
+    docs = []
+    for i, notice in enumerate(notices):
+        words = notice.split()
+        edited = [w for j, w in enumerate(words) if j % 9 != 5]
+        for own in (words, edited, words[: len(words) // 2]):
+            wrapped = "\n".join(" ".join(own[j : j + 4]) for j in range(0, len(own), 4))
+            docs += [(len(docs), f"{prose}\n{wrapped}\n{prose}"), (len(docs) + 1, f"{prose} {' '.join(own)} {prose}")]
+    docs += [(len(docs), "under the license " * 30), (None, f"{prose} {notices[0]} {notices[3]}\n{prose}")]
+    templates = spark.createDataFrame(list(LICENSE_NOTICES), "license string, text string")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    best = {}
+    for r in notice_stretches(table, templates).collect():
+        best[r.doc_id] = max(best.get(r.doc_id, 0), round(r.dice, 9))
+    want = {i: round(max(best_stretch(text, n) for n in notices), 9) for i, text in docs}
+    assert best == {i: d for i, d in want.items() if d >= MIN_DICE}
+    rows = [r for r in all_notices(table, templates).collect() if r.doc_id is None]
+    assert {(r.line_no, r.license, r.dice) for r in rows} == {(1, "MIT", 1.0), (1, "Apache-2.0", 1.0)}
+
+
+def test_stretches_keep_their_lines_and_text(spark):
+    text = "Some prose.\n\n# Released under\n# the MIT License.\nMore prose follows here, and more of it."
+    table = spark.createDataFrame([(1, text), (1, text), (2, "Released under the MIT License.")], "doc_id long, text string")
+    templates = spark.createDataFrame(list(LICENSE_NOTICES), "license string, text string")
+    got = {tuple(r) for r in all_notices(table, templates).collect()}
+    assert got == {
+        (1, 3, "MIT", 1.0, "Released under\n# the MIT License."),
+        (2, 1, "MIT", 1.0, "Released under the MIT License."),
+    }
