@@ -2,7 +2,8 @@
 
 A listed entry such as ``example.com/en/`` fits its host, all subdomains and
 every path that starts with its path.  A URL is therefore looked up under
-each end of its host with each listed length of its path.  A blocked Bloom
+each end of its host with each listed length of its path, and once more with
+``*`` for the top-level domain, as in ``example.*``.  A blocked Bloom
 filter of the list, small enough to be part of the query, drops the lookups
 that can't succeed; an exact hash join decides on the others.
 """
@@ -23,14 +24,15 @@ CRAWL_RULES = (
     ("net/fr/", "block"),
 )
 
-#: Sites whose pages are not wanted unless a rule allows them.
+#: Sites whose pages are not wanted, under any top-level domain, unless a rule
+#: allows them.
 BLOCKED_SITES = (
-    "ads-track.example.com",
-    "adult-x.example.com",
-    "casino-win.example.net",
-    "cheap-pills.example.net",
-    "free-bets.example.net",
-    "spam-farm.example.org",
+    "ads-track.example.*",
+    "adult-x.example.*",
+    "casino-win.example.*",
+    "cheap-pills.example.*",
+    "free-bets.example.*",
+    "spam-farm.example.*",
 )
 
 
@@ -49,8 +51,9 @@ def url_path(url: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None, url_col: str = "url") -> DataFrame:
     """The pages with ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``rules`` has columns ``entry`` (host and path, in canonical form) and
-    ``verdict``; the longest rule that fits decides.  Without one, a URL that
+    ``rules`` has columns ``entry`` (host and path, in canonical form; the
+    host's last label may be ``*`` for any) and ``verdict``; the longest rule
+    that fits decides.  Without one, a URL that
     an ``entry`` of ``blocked`` fits is blocked and any other allowed, with a
     null ``rule``.  Null URLs and those without ``://`` have no host and no
     path, so nothing fits them.  Of rules that repeat an entry, the last
@@ -72,10 +75,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     urls = pages.select(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")).distinct()
     labels = F.split("host", r"\.")
     ends = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    any_domain = F.transform(ends, lambda end: F.regexp_replace(end, r"[^.]+$", "*"))
     lengths = F.filter(F.array(*[F.lit(r["length"]) for r in known]), lambda n: n <= F.length("path"))
     lookups = (
         urls.where("host <> ''")
-        .select("host", "path", F.explode(ends).alias("end"), lengths.alias("lengths"))
+        .select("host", "path", F.explode(F.concat(ends, any_domain)).alias("end"), lengths.alias("lengths"))
         .select("host", "path", "end", F.explode("lengths").alias("length"))
         .select("host", "path", F.concat("end", F.substring(F.col("path"), F.lit(1), F.col("length"))).alias("entry"))
     )

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from dimstream.llm.url_filter import CRAWL_RULES, judge_urls
+from dimstream.llm.url_filter import BLOCKED_SITES, CRAWL_RULES, judge_urls
 
 URLS = [
     None,
@@ -68,3 +68,13 @@ def test_blocked_sites_yield_to_rules(spark):
 def test_without_rules_or_pages(spark):
     assert {r.verdict for r in judged(spark, URLS, []).collect()} == {"allow"}
     assert judged(spark, [], CRAWL_RULES).count() == 0
+
+
+def test_blocked_sites_under_any_top_level_domain(spark):
+    hosts = ["blog.adult-x.example.net", "ads-track.example.org", "casino-win.example.org", "m.adult-x.example.net"]
+    others = ["adult-x.net", "example.net", "notadult-x.example.net", "adult-x.example.net.good.org"]
+    pages = spark.createDataFrame([(f"http://{h}/a",) for h in hosts + others + ["adult-x.example.com"]], "url string")
+    rules = spark.createDataFrame(list(CRAWL_RULES), "entry string, verdict string")
+    blocked = spark.createDataFrame([(site,) for site in BLOCKED_SITES], "entry string")
+    got = {r.host: r.verdict for r in judge_urls(pages, rules, blocked).collect()}
+    assert got == dict.fromkeys(hosts, "block") | dict.fromkeys([*others, "adult-x.example.com"], "allow")
