@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from dimstream.llm.storage import stored
 
-#: Public licence notices, as (licence, text).
+#: Licence notices, as (licence, text).  The full text of a long licence is
+#: recognised by its title and by the notice that it recommends.
 LICENSE_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -49,6 +50,91 @@ LICENSE_NOTICES = (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("all-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " General Public License as published by the Free Software Foundation; either version 2 of the"
+        " License, or (at your option) any later version.",
+    ),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation, either version 3 of the"
+        " License, or (at your option) any later version.",
+    ),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation; either version 2.1 of"
+        " the License, or (at your option) any later version.",
+    ),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Affero General Public License as published by the Free Software Foundation, either version 3 of the"
+        " License, or (at your option) any later version.",
+    ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of"
+        " the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted"
+        " provided that the following conditions are met: 1. Redistributions of source code must retain the"
+        " above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in"
+        " binary form must reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted"
+        " provided that the following conditions are met: 1. Redistributions of source code must retain the"
+        " above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in"
+        " binary form must reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither"
+        " the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission.",
+    ),
+    ("ISC", "Licensed under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted, provided that the above copyright notice and this permission notice appear in all"
+        " copies.",
+    ),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    (
+        "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring"
+        " rights to this work.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 #: Two units match from this Dice coefficient on.
@@ -147,7 +233,8 @@ def notice_stretches(
     # A match has at least ``least`` of the n pairs, so one of any n - least + 1.
     by_length = F.array_sort(F.transform("template", lambda p: F.struct((-F.length(p)).alias("short"), p.alias("pair"))))
     rare = F.slice(by_length, F.lit(1), n - F.col("least") + 1)
-    wanted = stored(wanted.withColumn("rare", F.array_distinct(rare["pair"])), "license_stretches")
+    wanted = wanted.withColumn("rare", F.array_distinct(rare["pair"]))
+    wanted = stored(wanted.withColumn("pair", F.explode("rare")), "license_stretches")
     known = [r.pair for r in wanted.select(F.explode("template").alias("pair")).distinct().collect()]
 
     def pair_at(i: Column) -> Column:
@@ -156,11 +243,14 @@ def notice_stretches(
     words = F.filter(F.split(F.col(text_col), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: pair_at(i).isin(known))
     hits = F.transform(places, lambda i: F.struct(i.alias("at"), pair_at(i).alias("pair")))
+    first_rare = F.get(F.filter("hits.pair", lambda p: F.array_contains("rare", p)), 0)
     near = (
         docs.where(F.length(text_col) > 0)
         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words.alias("words"))
         .select("id", "text", hits.alias("hits"))
-        .join(wanted, F.arrays_overlap(F.col("hits.pair"), F.col("rare")))
+        .select("id", "text", "hits", F.explode_outer(F.array_distinct("hits.pair")).alias("pair"))
+        .join(wanted, "pair")
+        .where(first_rare == F.col("pair"))  # a text meets a template once
         .withColumn("own", F.filter("hits", lambda h: F.array_contains("template", h["pair"])))
         .withColumn("own", F.transform("own", _with_last_equal))
         .withColumn("found", F.filter(F.transform("own", _best_stretch), lambda s: s["dice"] >= min_dice))

@@ -103,3 +103,21 @@ def test_stretches_keep_their_lines_and_text(spark):
         (1, 3, "MIT", 1.0, "Released under\n# the MIT License."),
         (2, 1, "MIT", 1.0, "Released under the MIT License."),
     }
+
+
+def test_common_licences_have_templates(spark):
+    texts = {
+        "all-rights-reserved": "(c) Example Press. All rights reserved.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby"
+        " granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n====\n1. Definitions",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n\n Copyright (C) 1991, 1999",
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989, 1991",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007",
+        "CC-BY-SA-4.0": "The text is licensed under CC BY-SA 4.0, the pictures are not.",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose",
+    }
+    texts["BSD-3-Clause"] = next(t for n, t in LICENSE_NOTICES if n == "BSD-3-Clause" and len(t) > 300).replace(". ", ".\n")
+    templates = spark.createDataFrame(list(LICENSE_NOTICES), "license string, text string")
+    got = all_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string"), templates).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(name, name) for name in texts}
