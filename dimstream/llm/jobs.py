@@ -5,10 +5,13 @@ Each job takes the session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstream.llm import licenses, mixing, url_filter
+from dimstream.llm.bpe import TextCodec, token_count
 from dimstream.llm.decontamination import benchmark_matches
 from dimstream.llm.exact_dedup import exact_duplicates
 from dimstream.llm.near_dedup import Rule, near_duplicates
@@ -19,6 +22,8 @@ from dimstream.sources.tables import read_table
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 64 << 20
+#: The tokenizer file of ``document_tokens``.
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +78,17 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     of those that stay."""
     kept = without_repeats(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that
+    the environment variable ``TOKENIZER_DIR`` names."""
+    codec = TextCodec(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = read_table(spark, root, "documents").select("doc_id", codec.encode(F.col("text")).alias("tokens"))
+    decoded = encoded.withColumn("decoded", codec.decode(F.col("tokens")))
+    return decoded.select(
+        "doc_id", token_count(F.col("tokens")).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
