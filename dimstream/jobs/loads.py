@@ -52,13 +52,18 @@ def _finish_load(
     return LoadReport(table=table, audit=audit, rejects_path=rejects_path)
 
 
-def load_users_into(spark: SparkSession, feed: DataFrame, name: str, purge_code: str | None = "IN") -> LoadReport:
+def load_users_into(
+    spark: SparkSession, feed: DataFrame, name: str, purge_code: str | None = "IN",
+    admit: Callable[[DataFrame], DataFrame] | None = None,
+) -> LoadReport:
     """Load landing lines ``(file_path, line_no, line)`` into the user table
     ``name``: create it if absent, purge ``purge_code``, merge the newest
-    clean version per user, set rejects aside, commit the new version."""
+    clean version per user, set rejects aside, commit the new version.
+    ``admit`` selects the versions that may be loaded, for example those of
+    users who were not erased."""
     create_table_if_absent(spark, name, USER_TABLE_SCHEMA, new_folder(spark, "tables", name, "empty"))
     parsed = stage(U.parse_user_feed(feed, keep_line=True), new_folder(spark, "staged", "user_feed"))
-    plan = U.plan_user_load(parsed, spark.table(name), purge_code)
+    plan = U.plan_user_load(parsed, spark.table(name), purge_code, admit)
     audit = plan.audit.collect()[0].asDict()
     return _finish_load(spark, name, plan, audit, new_folder(spark, "rejects", "user_feed"))
 

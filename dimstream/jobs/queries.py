@@ -27,6 +27,7 @@ from dimstream.plans import countries as C
 from dimstream.plans import dimensions as D
 from dimstream.plans import events as E
 from dimstream.plans import history as H
+from dimstream.plans import records
 from dimstream.plans import report as R
 from dimstream.plans import users as U
 from dimstream.session import new_folder, unique_name
@@ -34,6 +35,7 @@ from dimstream.sinks.tables import create_report_table, replace_day, stage, writ
 from dimstream.sources import tables as T
 from dimstream.sources.landing import select_files
 from dimstream.streaming.counts import daily_type_counts_stream, latest_counts, record_count_changes
+from dimstream.streaming.event_store import EventStore
 from dimstream.streaming.ingest import run_until_done
 from dimstream.streaming.sources import file_messages
 
@@ -41,6 +43,8 @@ REPORT_DAY = "2026-01-14"
 PURGE_CODE = "IN"
 RERUN_CUTOFF = "2026-01-21 00:00:00"
 REPORT_COLUMNS = list(R.REPORT_COLUMNS)
+#: Users who asked for their data.
+ASKING_USERS = ("user_1000", "user_1022", "user_3840")
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -510,6 +514,27 @@ def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest_counts(spark, f"{base}/changes")
 
 
+def _event_store(spark: SparkSession, root: str) -> EventStore:
+    """The topic, ingested into an event store."""
+    store = EventStore(spark, unique_name("event_store"))
+    topic = file_messages(spark, T.table_path(root, "event_messages")).repartition(spark.sparkContext.defaultParallelism)
+    run_until_done([store.ingest(decode_messages(topic), new_folder(spark, "streams", "event_store"))])
+    return store
+
+
+def erase_users_from_stored_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events after those of all users of the purged country were deleted."""
+    store = _event_store(spark, root)
+    store.erase_users(T.user_dim(spark, root).where(F.col("country_code") == PURGE_CODE))
+    return store.read()
+
+
+def export_user_data(spark: SparkSession, root: str) -> DataFrame:
+    """All that the user table, the landing files and the stored events hold about three users."""
+    events = _event_store(spark, root).read()
+    return records.user_records(ASKING_USERS, T.user_dim(spark, root), T.user_feed(spark, root), events)
+
+
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load countries, then users, then ingest events, then report the day
     from the freshly loaded tables and the stored events."""

@@ -109,6 +109,11 @@ SELECT event_id, user_id, event_type, event_timestamp, "date" FROM decoded WHERE
 UNION ALL
 SELECT event_id, user_id, event_type, event_timestamp, "date" FROM first_delivery"""
 
+# The stored events without those of the users whose country is purged.
+ERASED_STORED_EVENTS_SQL = f"""{STORED_EVENTS_SQL}
+WHERE user_id IS NULL
+   OR user_id NOT IN (SELECT user_id FROM user_dim WHERE country_code = 'IN' AND user_id IS NOT NULL)"""
+
 STORED_EVENT_COUNT_SQL = "SELECT count(*) AS row_count FROM event_messages"
 
 EVENT_PARTITION_COUNTS_SQL = f"""WITH {DECODED_EVENTS}

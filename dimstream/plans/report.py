@@ -42,6 +42,19 @@ def _finish(joined: DataFrame) -> DataFrame:
     return joined.groupBy("user_id", "country_name", "date").agg(F.sum("_n").cast("bigint").alias("event_count"))
 
 
+def count_per_user_day(events: DataFrame) -> DataFrame:
+    """``events`` (those with an id) per user and date, to be stored and
+    added up later by :func:`activity_from_counts`."""
+    return _per_user_day(events).withColumnRenamed("_n", "events")
+
+
+def activity_from_counts(counts: DataFrame, users: DataFrame, countries: DataFrame) -> DataFrame:
+    """The report for every day of stored counts; there may be several counts
+    for a user and date."""
+    total = counts.groupBy("user_id", "date").agg(F.sum("events").alias("_n"))
+    return _finish(left_lookup(total, user_rows(users, countries), ["user_id"], ["country_name"]))
+
+
 def activity_for_days(events: DataFrame, users: DataFrame, countries: DataFrame, days: Column) -> DataFrame:
     """The report for every day where ``days`` holds (a predicate on the
     events' ``date``)."""

@@ -110,3 +110,15 @@ FROM decoded e LEFT JOIN country_periods p
   ON e.user_id = p.user_id AND p.valid_from <= e.event_timestamp
  AND (p.valid_to IS NULL OR p.valid_to > e.event_timestamp)
 GROUP BY e."date", p.country_code"""
+
+USER_RECORDS_SQL = f"""WITH {DECODED_EVENTS}, {PARSED_USERS}, records AS (
+  SELECT 'table' AS source, user_id, created_at AS recorded_at, country_code, device,
+         CAST(NULL AS VARCHAR) AS event_id, CAST(NULL AS VARCHAR) AS event_type
+  FROM user_dim
+  UNION ALL
+  SELECT 'landing', user_id, created_at, country_code, device, NULL, NULL
+  FROM parsed_users WHERE corrupt_record IS NULL
+  UNION ALL
+  SELECT 'event', user_id, event_timestamp, NULL, NULL, event_id, event_type FROM decoded
+)
+SELECT * FROM records WHERE user_id IN ('user_1000', 'user_1022', 'user_3840')"""

@@ -9,6 +9,7 @@ typed columns NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -128,13 +129,18 @@ class UserLoad:
     table: DataFrame
 
 
-def plan_user_load(feed: DataFrame, table: DataFrame, purge_code: str | None = "IN") -> UserLoad:
+def plan_user_load(
+    feed: DataFrame, table: DataFrame, purge_code: str | None = "IN", admit: Callable[[DataFrame], DataFrame] | None = None
+) -> UserLoad:
     """Plan a load of landing lines into the user table: purge one country,
     then merge each user's newest clean version, replacing a stored row only
     with a strictly newer one.  ``feed`` may be raw landing lines or a staged
-    result of ``parse_user_feed(lines, keep_line=True)``."""
+    result of ``parse_user_feed(lines, keep_line=True)``.  ``admit`` selects
+    the clean versions that take part."""
     parsed = feed if "corrupt_record" in feed.columns else parse_user_feed(feed, keep_line=True)
     clean, _ = quality.split_corrupt(parsed, [KEY])
+    if admit is not None:
+        clean = admit(clean)
     batch = dedup.latest_per_key(fill_unknown(clean, ["country_code"]), [KEY], "created_at", ["file_path", "line_no"])
     batch = batch.select(*USER_COLUMNS)
     target = table.select(*USER_COLUMNS)

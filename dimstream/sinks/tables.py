@@ -27,7 +27,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
@@ -35,7 +35,7 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: str, location
     """Create an empty typed table unless it exists; True when created."""
     if spark.catalog.tableExists(name):
         return False
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema}) USING {provider} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema}) USING {provider} LOCATION '{location}'")
     return True
 
 
@@ -45,7 +45,7 @@ FILE_FORMATS = ("parquet", "orc")
 
 def table_format(spark: SparkSession, name: str) -> str:
     """The format that a catalog table is stored in, in lower case."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}")
     return details.where(F.col("col_name") == "Provider").collect()[0]["data_type"].lower()
 
 
@@ -60,10 +60,10 @@ def commit_table(spark: SparkSession, name: str, new_version: DataFrame, locatio
     rows = new_version.select(*spark.table(name).columns)
     stored_as = table_format(spark, name)
     if stored_as not in FILE_FORMATS:
-        rows.writeTo(_quote(name)).overwrite(F.lit(True))
+        rows.writeTo(quote_name(name)).overwrite(F.lit(True))
         return spark.table(name)
     rows.write.mode("errorifexists").format(stored_as).save(location)
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -86,7 +86,7 @@ def create_report_table(spark: SparkSession, name: str, location: str) -> None:
     """Declare the daily report table (partitioned by ``date``) if absent."""
     if not spark.catalog.tableExists(name):
         spark.sql(
-            f"CREATE TABLE {_quote(name)} (user_id STRING, country_name STRING, event_count BIGINT, `date` DATE) "
+            f"CREATE TABLE {quote_name(name)} (user_id STRING, country_name STRING, event_count BIGINT, `date` DATE) "
             f"USING parquet PARTITIONED BY (`date`) LOCATION '{location}'"
         )
 
@@ -99,7 +99,7 @@ def replace_day(spark: SparkSession, table: str, report: DataFrame, day: dt.date
     """
     rows = report.where(F.col("date") == F.lit(day)).select("user_id", "country_name", "event_count")
     spark.sql(
-        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`date` = DATE'{day.isoformat()}') "
+        f"INSERT OVERWRITE TABLE {quote_name(table)} PARTITION (`date` = DATE'{day.isoformat()}') "
         "SELECT user_id, country_name, event_count FROM {rows}",
         rows=rows,
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-TABLES = ("user_feed", "country_feed", "user_dim", "country_dim", "event_messages")
+TABLES = ("user_feed", "country_feed", "user_dim", "country_dim", "event_messages", "event_retries")
 
 
 def data_dir(name: str) -> str:

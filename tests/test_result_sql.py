@@ -25,6 +25,8 @@ CASES = {
     "topic_partition_offsets": (Q.topic_partition_offsets, ES.TOPIC_PARTITION_OFFSETS_SQL),
     "ingest_events": (Q.ingest_events, ES.STORED_EVENTS_SQL),
     "stored_event_count": (Q.stored_event_count, ES.STORED_EVENT_COUNT_SQL),
+    "erase_users_from_stored_events": (Q.erase_users_from_stored_events, ES.ERASED_STORED_EVENTS_SQL),
+    "export_user_data": (Q.export_user_data, RS.USER_RECORDS_SQL),
     "ingest_events_dedup": (Q.ingest_events_dedup, ES.STORED_EVENTS_DEDUP_SQL),
     "event_partition_counts": (Q.event_partition_counts, ES.EVENT_PARTITION_COUNTS_SQL),
     "streaming_daily_counts": (Q.streaming_daily_counts, ES.STREAMING_DAILY_COUNTS_SQL),
