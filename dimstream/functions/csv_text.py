@@ -1,8 +1,8 @@
 """Splitting CSV lines into fields with built-in regular expressions.
 
-A comma between double quotes does not end a field.  In a field that is
-wholly enclosed in quotes, a doubled quote stands for one quote; quotes
-elsewhere are text.  A line with an unterminated quote has no fields.
+A field that is wholly enclosed in double quotes may hold commas, and a doubled
+quote in it stands for one quote.  In any other field quotes are text, and a
+comma ends it.  A line with an odd number of quotes has no fields.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHOLLY_QUOTED = r'^"(?:[^"]++|"")*+"\z'
-_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+'
+WELL_FORMED_LINE = r'^[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
 # Each field together with the comma before it; a comma is put in front of
 # the line so that every field, the first included, has one.
 _FIELD_AFTER_COMMA = f",({_FIELD})"

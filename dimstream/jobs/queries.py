@@ -112,8 +112,8 @@ def load_users(spark: SparkSession, root: str) -> DataFrame:
 
 def user_load_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per user id: inserted, deleted, updated or unchanged by load_users."""
-    after = _load_users(spark, root).table
-    return merge.change_log(T.user_dim(spark, root), after, "user_id")
+    parsed = stage(U.parse_user_feed(T.user_feed(spark, root), keep_line=True), new_folder(spark, "staged", "user_feed"))
+    return U.plan_user_load(parsed, T.user_dim(spark, root), PURGE_CODE).changes
 
 
 def skipped_user_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -218,8 +218,8 @@ def load_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def country_load_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per country code: inserted, updated or unchanged by load_countries."""
-    after = _load_countries(spark, root).table
-    return merge.change_log(T.country_dim(spark, root), after, "country_code")
+    parsed = stage(C.parse_country_feed(T.country_feed(spark, root), keep_line=True), new_folder(spark, "staged", "country_feed"))
+    return C.plan_country_load(parsed, T.country_dim(spark, root)).changes
 
 
 def country_name_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +349,8 @@ def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_by_country_at_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Events and users per day and the country that the user had at the time."""
-    return H.activity_by_country_at_event_time(_events(spark, root), user_country_history(spark, root))
+    history = stage(user_country_history(spark, root), new_folder(spark, "staged", "country_history"))
+    return H.activity_by_country_at_event_time(_events(spark, root), history)
 
 
 def event_type_variants(spark: SparkSession, root: str) -> DataFrame:

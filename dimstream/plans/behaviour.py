@@ -6,7 +6,7 @@ distinct_events``), so that redelivered messages count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -49,19 +49,24 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def _minute(at: Column) -> Column:
+    return F.floor(F.unix_micros(at) / F.lit(_MICROS_PER_MINUTE))
+
+
 def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per day: users who viewed, those who clicked later that day, and those
     who purchased after such a click.  Every day with an event has a row.
 
     A user clicked after a view if the last click is later than the first
     view.  A purchase needs a click between the first view and the last
-    purchase; the clicks are joined to one row per user and day for that, a
-    join whose busy keys Spark can split.  ``events`` is read twice, so it is
-    best stored first.
+    purchase.  For that the first and last click of each minute are enough,
+    which bounds what a busy user sends to the join; only where view and
+    purchase fall into one minute, that minute's clicks are looked at one by
+    one.  ``events`` is read several times, so it is best stored first.
     """
     keys = ["date", "user_id"]
 
-    def time_of(event_type: str) -> F.Column:
+    def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("event_timestamp"))
 
     dated = events.where(F.col("date").isNotNull())
@@ -70,15 +75,13 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
         F.max(time_of("click")).alias("_click"),
         F.max(time_of("purchase")).alias("_purchase"),
     )
-    between = (F.col("event_timestamp") > F.col("_view")) & (F.col("event_timestamp") < F.col("_purchase"))
-    bought = (
-        dated.where((F.col("event_type") == "click") & F.col("user_id").isNotNull())
-        .select(*keys, "event_timestamp")
-        .join(ends.where(F.col("_view") < F.col("_purchase")), keys)
-        .where(between)
-        .groupBy(*keys)
-        .agg(F.lit(True).alias("_bought"))
-    )
+    at, view, purchase = F.col("event_timestamp"), F.col("_view"), F.col("_purchase")
+    buyers = ends.where(view < purchase).withColumn("_one_minute", _minute(view) == _minute(purchase))
+    clicks = dated.where((F.col("event_type") == "click") & F.col("user_id").isNotNull()).select(*keys, at, _minute(at).alias("_at"))
+    per_minute = clicks.groupBy(*keys, "_at").agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    over_minutes = per_minute.join(buyers.where("not _one_minute"), keys).where((F.col("_last") > view) & (F.col("_first") < purchase))
+    within_one = clicks.join(buyers.where("_one_minute").withColumn("_at", _minute(view)), [*keys, "_at"]).where((at > view) & (at < purchase))
+    bought = over_minutes.select(*keys).unionByName(within_one.select(*keys)).distinct().withColumn("_bought", F.lit(True))
     known = F.col("user_id").isNotNull()
     return (
         ends.join(bought, keys, "left")

@@ -104,6 +104,7 @@ class CountryLoad:
     rejects: DataFrame
     audit: DataFrame
     table: DataFrame
+    changes: DataFrame
 
 
 def plan_country_load(feed: DataFrame, table: DataFrame) -> CountryLoad:
@@ -114,10 +115,13 @@ def plan_country_load(feed: DataFrame, table: DataFrame) -> CountryLoad:
     or a staged result of ``parse_country_feed(lines, keep_line=True)``."""
     parsed = feed if "corrupt_record" in feed.columns else parse_country_feed(feed, keep_line=True)
     batch = prepare_batch(parsed)
+    merge.assert_unique_keys(batch, [KEY])
+    merged = merge.merged_rows(table.select(*COUNTRY_COLUMNS), batch, [KEY], merge.when_changed(["country_name"]))
     return CountryLoad(
         parsed=parsed,
         batch=batch,
         rejects=quality.reject_reasons(parsed, [KEY]),
         audit=quality.load_audit(parsed, [KEY]),
-        table=upsert_countries(table, batch),
+        table=merged.select("after.*"),
+        changes=merge.merge_log(merged, KEY),
     )

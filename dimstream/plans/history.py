@@ -45,8 +45,10 @@ def activity_by_country_at_event_time(events: DataFrame, history: DataFrame) ->
     """Events and distinct users per day and the country valid at the time of
     the event; NULL where no period of the user holds it.
 
-    Periods do not overlap, so the join keeps the number of events.  It is a
-    left join on the user: Spark can split a busy user's events over tasks.
+    Periods do not overlap, so the join keeps the number of events.  Pass a
+    ``history`` that was stored first: Spark splits a busy user's events over
+    tasks only in a join of rows that come straight from their shuffle, not
+    from a window.
     """
     periods = history.select(F.col(KEY).alias("_user"), "country_code", "valid_from", "valid_to")
     at = F.col("event_timestamp")

@@ -120,13 +120,15 @@ def upsert_users(table: DataFrame, batch: DataFrame, null_safe: bool = False) ->
 
 @dataclass
 class UserLoad:
-    """The pieces of one user load, all lazy DataFrames."""
+    """The pieces of one user load, all lazy DataFrames.  ``changes`` says per
+    user what the merge that makes ``table`` does."""
 
     parsed: DataFrame
     batch: DataFrame
     rejects: DataFrame
     audit: DataFrame
     table: DataFrame
+    changes: DataFrame
 
 
 def plan_user_load(
@@ -143,15 +145,18 @@ def plan_user_load(
         clean = admit(clean)
     batch = dedup.latest_per_key(fill_unknown(clean, ["country_code"]), [KEY], "created_at", ["file_path", "line_no"])
     batch = batch.select(*USER_COLUMNS)
-    target = table.select(*USER_COLUMNS)
+    stored = target = table.select(*USER_COLUMNS)
     if purge_code is not None:
-        target = purge_country(target, purge_code)
+        target = purge_country(stored, purge_code)
+    merged = merge.merged_rows(target, batch, [KEY], merge.when_newer("created_at"))
+    purged = None if purge_code is None else stored.where(F.col("country_code") == F.lit(purge_code))
     return UserLoad(
         parsed=parsed,
         batch=batch,
         rejects=quality.reject_reasons(parsed, [KEY]),
         audit=quality.load_audit(parsed, [KEY]),
-        table=upsert_users(target, batch),
+        table=merged.select("after.*"),
+        changes=merge.merge_log(merged, KEY, purged),
     )
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstream.functions.messages import decode_messages
 
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 CHANGES_SCHEMA = "date date, event_type string, messages bigint, batch_id bigint"
 
 
@@ -57,10 +61,26 @@ def dedup_within_watermark(events: DataFrame, keys: list[str], ts_col: str, dela
     with the watermark, and rows behind the watermark are dropped.
 
     Rows with a NULL key are not duplicates of one another: they pass
-    through untouched instead of sharing one state entry (and one task).
+    through untouched instead of sharing one state entry (and one task).  Their
+    times count all the same if the stream is started within
+    :func:`newest_watermark`.
     """
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
     deduped = events.where(keyed).withWatermark(ts_col, delay).dropDuplicatesWithinWatermark(keys)
-    return deduped.unionByName(events.where(~keyed))
+    return deduped.unionByName(events.where(~keyed).withWatermark(ts_col, delay))
+
+
+@contextmanager
+def newest_watermark(spark: SparkSession) -> Iterator[None]:
+    """Streams started within follow the newest of their watermarks.
+
+    Spark otherwise takes the oldest one.  A checkpoint keeps what its
+    first run was started with."""
+    before = spark.conf.get(WATERMARK_POLICY)
+    spark.conf.set(WATERMARK_POLICY, "max")
+    try:
+        yield
+    finally:
+        spark.conf.set(WATERMARK_POLICY, before)

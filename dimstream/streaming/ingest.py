@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstream.functions.messages import EVENT_COLUMNS, decode_messages
-from dimstream.streaming.counts import dedup_within_watermark
+from dimstream.streaming.counts import dedup_within_watermark, newest_watermark
 
 STORED_SCHEMA = "event_id string, user_id string, event_type string, event_timestamp timestamp, date date"
 
@@ -112,7 +112,8 @@ def ingest_events(
     (every state partition must run and commit in each batch).
     """
     rows = stored_rows(messages, dedup_delay, files_per_day, spread)
-    queries = [stream_to_parquet(rows, path, checkpoint, trigger=trigger)]
+    with newest_watermark(messages.sparkSession):
+        queries = [stream_to_parquet(rows, path, checkpoint, trigger=trigger)]
     if preview_checkpoint is not None:
         # No spreading here: the preview's row limit then stops the scan early.
         shown = stored_rows(messages)

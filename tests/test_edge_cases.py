@@ -194,7 +194,8 @@ def test_csv_fields_grammar(spark):
         'a"b,c': None,
         '"a"b': ['"a"b'],
         'FR,La "Belle" France': ["FR", 'La "Belle" France'],
-        'x,say "a,b" now': ["x", 'say "a,b" now'],
+        'x,say "a,b" now': ["x", 'say "a', 'b" now'],
+        '"a,b"c,"d,""e"""': ['"a', 'b"c', 'd,"e"'],
         "  ": ["  "],
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")

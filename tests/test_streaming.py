@@ -77,6 +77,37 @@ def test_watermark_dedup_across_runs(spark, tmp_path):
         assert stored_ids(spark, out) == sorted(expected, key=repr), f"after delivery {n + 1}"
 
 
+def test_events_without_an_id_move_the_watermark_too(spark, tmp_path):
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The newest event of the first run has no id; it makes the second one's "b" late.
+    deliveries = [
+        [("a", "2026-01-14T10:00:00"), (None, "2026-01-14T12:00:00")],
+        [("b", "2026-01-14T11:49:59"), ("c", "2026-01-14T11:50:01"), (None, "2026-01-14T09:00:00")],
+    ]
+    for n, rows in enumerate(deliveries):
+        deliver(spark, topic, [message(e, at, 10 * n + i) for i, (e, at) in enumerate(rows)], n)
+        run_until_done(
+            ingest_events(file_messages(spark, topic), out, ckpt, trigger={"availableNow": True}, dedup_delay="10 minutes")
+        )
+    assert sorted(str(e) for e, _ in ((r.event_id, 0) for r in read_stored_events(spark, out).collect())) == ["None", "None", "a", "c"]
+
+
+def test_preview_and_files_per_day(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    deliver(spark, topic, [message(f"e{i}", "2026-01-14T10:00:00", i) for i in range(100)], 0)
+    shown = []
+    run_until_done(
+        ingest_events(
+            file_messages(spark, topic), out, str(tmp_path / "ckpt"), trigger={"availableNow": True}, files_per_day=2, spread=8,
+            preview_checkpoint=str(tmp_path / "preview"), preview_sink=lambda rows, batch: shown.extend(rows.collect()),
+        )
+    )
+    assert len(shown) == 20 and {r.event_type for r in shown} == {"view"}
+    assert len({r.event_id for r in shown} & {f"e{i}" for i in range(100)}) == 20
+    files = [f for f in os.listdir(os.path.join(out, "date=2026-01-14")) if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 2 and read_stored_events(spark, out).count() == 100
+
+
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     offset = 0
