@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimstream.llm.storage import stored
+from dimstream.llm.storage import free_name, stored
 from dimstream.llm.words import word_count
 
 #: Points of the schedule are multiples of 1 / 2**31; GOLDEN is the odd
@@ -185,7 +185,9 @@ def mixed_documents(docs: DataFrame, mix: Mix, id_col: str = "doc_id") -> DataFr
     equally often, at least as often as the mix takes them."""
     taken = mix.pieces.where("first = 0").select("id", F.lit(1).alias("n"), F.lit(0).alias("rows"))
     given = mix.documents.where("size > 0").select("id", F.lit(0).alias("n"), F.lit(1).alias("rows"))
-    times = taken.unionAll(given).groupBy("id").agg(F.ceil(F.sum("n") / F.sum("rows")).cast("int").alias("_n"))
-    times = times.where("_n > 0").withColumnRenamed("id", "_id")
-    repeated = docs.join(times, F.col(id_col).eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*docs.columns)
+    times = taken.unionAll(given).groupBy("id").agg(F.ceil(F.sum("n") / F.sum("rows")).cast("int").alias("times"))
+    again, same = free_name(docs, "again"), free_name(docs, "same_id")
+    turns = F.sequence(F.lit(1), F.col("times")).alias(again)
+    times = times.where("times > 0").select(F.col("id").alias(same), turns)
+    repeated = docs.join(times, F.col(id_col).eqNullSafe(F.col(same)))
+    return repeated.withColumn(again, F.explode(again)).select(*docs.columns)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimstream.llm.storage import stored
+from dimstream.llm.storage import free_name, stored
 
 #: Bits of a code: of the hashed key, then of the row's position.
 KEY_BITS, PLACE_BITS = 40, 22
@@ -101,8 +101,9 @@ def sharded(
 
     new = ("shard", "shard_prefix", "shard_bytes")
     kept = [F.col(f"`{c}`") for c in table.columns if c not in new]
-    found = table.select(*kept, bucket_of(row_code(keys)).alias("_bucket"))
-    return found.select(*kept, *[F.col(f"_bucket.{c}").alias(c) for c in new])
+    bucket = free_name(table, "bucket")
+    found = table.select(*kept, bucket_of(row_code(keys)).alias(bucket))
+    return found.select(*kept, *[F.col(f"{bucket}.{c}").alias(c) for c in new])
 
 
 def write_shards(table: DataFrame, path: str) -> None:

@@ -24,6 +24,7 @@ def test_odd_documents_pass_through(spark):
     # Made-up rows: nulls, repeated rows and an extra column.
     rows = [(None, None, None, None, None, 1), (1, "a b", "en", None, 3, 2), (1, "a b", "en", None, 3, 2), (2, "", None, "s", 0, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, shard int")
+    docs = docs.withColumns({name: docs.n_chars for name in ("bucket", "same_id", "again", "id", "found")})
     for table in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             got = stage(spark, table, data_dir("sf0.001"))
