@@ -4,6 +4,9 @@ An item may be found with a fifth of its words changed.  If it is cut into one
 more piece than that many edits, some piece must be in the document as it is.
 All texts are searched for the pieces by hash; around each hit, Myers' bit
 vectors give the edit distance between the item and the passage.
+
+In scripts written without spaces, such as Chinese or Thai, each character
+counts as a word.  Items too short for edits are found as they stand.
 """
 
 from __future__ import annotations
@@ -17,12 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dimstream.llm.storage import free_name
 from dimstream.llm.words import in_groups, runs, words_of
 
 #: Edits (words changed, added or left out) for each word of an item.
 MAX_EDITS = 0.2
-#: Shorter items would be found everywhere by chance and are not looked for.
+#: Items with fewer words are looked for without edits; two characters of a
+#: script without spaces count as one word here.
 MIN_WORDS = 5
+#: Of these, items under so many bytes would be found everywhere by chance and
+#: are not looked for.
+MIN_BYTES = 15
 #: Benchmark text that one search of the documents looks for.
 ITEM_BYTES = 16 << 20
 
@@ -58,15 +66,18 @@ class Items:
     """Benchmark items, ready to be searched for."""
 
     def __init__(self, ids: list, texts: pa.Array, max_edits: float):
-        words = words_of(texts)
+        words = words_of(texts, unspaced=True)
         hashes = words.hashes(plain=True)
+        sizes = words.ends - words.starts
         self.ids, self.words, self.budgets = [], [], []
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for i, item_id in enumerate(ids):
             own = hashes[words.splits[i] : words.splits[i + 1]]
-            if len(own) < MIN_WORDS:
+            here = slice(words.splits[i], words.splits[i + 1])
+            short = len(own) - np.count_nonzero(words.alone[here]) / 2 < MIN_WORDS
+            if not len(own) or short and sizes[here].sum() < MIN_BYTES:
                 continue
-            budget = edit_budget(len(own), max_edits)
+            budget = 0 if short else edit_budget(len(own), max_edits)
             cuts = np.linspace(0, len(own), budget + 2).astype(int)
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(int(b - a), []).append((int(runs(own[a:b], int(b - a))[0]), len(self.ids), int(a)))
@@ -96,7 +107,7 @@ class Items:
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """For each text and item found in it: their numbers, the distance,
         and the first and last word of the closest passage."""
-        words = words_of(texts)
+        words = words_of(texts, unspaced=True)
         hashes = words.hashes(plain=True)
         starts: dict[tuple[int, int], set[int]] = {}
         for at, item, offset in self.hits(hashes):
@@ -132,7 +143,8 @@ def benchmark_matches(
     the closest passage, the first of equals.
 
     ``benchmark`` has columns ``item_id`` and ``text``.  Case and marks at the
-    end of words don't count.  Items under five words, null and empty texts
+    end of words don't count.  Items under five words must stand in the text
+    as they are; those under 15 bytes without white space, null and empty texts
     match nothing.  Repeated rows and items are matched each for itself; other
     columns are not read.  A large benchmark is looked for in blocks.
     """
@@ -164,5 +176,6 @@ def benchmark_matches(
 
 def without_matches(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that no row of ``matches`` names."""
-    found = matches.select(F.col(id_col).alias("_found")).distinct()
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_found")), "left_anti")
+    same = free_name(docs, "same_id")
+    found = matches.select(F.col(id_col).alias(same)).distinct()
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col(same)), "left_anti")

@@ -64,13 +64,15 @@ class Words:
     """The words of several texts, in order.
 
     ``splits[i]:splits[i + 1]`` are the words of text ``i``; ``starts`` and
-    ``ends`` are their byte positions in ``data``.
+    ``ends`` are their byte positions in ``data``.  ``alone`` marks words that
+    are single characters of a script without spaces, if these were cut apart.
     """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     splits: np.ndarray
+    alone: np.ndarray | None = None
 
     def hashes(self, lower: bool = False, plain: bool = False) -> np.ndarray:
         """One hash per word; with ``lower``, A-Z count as a-z; with
@@ -123,16 +125,42 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Cut every text of an Arrow column into words."""
+#: Code points, first and last, of scripts written without spaces: Thai to Lao,
+#: Burmese, Khmer, Japanese syllables, and Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF))
+#: The same for their punctuation marks, including full-width forms of ours.
+UNSPACED_MARKS = ((0x3000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20))
+
+
+def _within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.any([(codes >= first) & (codes <= last) for first, last in ranges], axis=0)
+
+
+def words_of(texts: pa.Array, unspaced: bool = False) -> Words:
+    """Cut every text of an Arrow column into words.
+
+    With ``unspaced``, each character of a script without spaces is a word, and
+    the marks of these scripts stand between words."""
     data, bounds = bytes_of(texts)
     inside = _IN_WORD[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True  # a word never runs from one text into the next
+    alone = np.zeros(len(data), dtype=bool)
+    if unspaced:
+        # All of them take three bytes, of which the first is 0xE0 to 0xEF.
+        at = np.flatnonzero((data & 0xF0) == 0xE0)
+        code = np.zeros(len(at), dtype=np.int64)
+        for i, bits in enumerate((0x0F, 0x3F, 0x3F)):
+            code = code << 6 | data[at + i] & bits
+        alone[at[_within(code, UNSPACED)]] = True
+        edge[np.flatnonzero(alone)] = edge[np.flatnonzero(alone) + 3] = True
+        marks = at[_within(code, UNSPACED_MARKS)]
+        inside[marks] = inside[marks + 1] = inside[marks + 2] = False
     before = np.concatenate(([False], inside[:-1])) & ~edge[:-1] if len(data) else inside
     after = np.concatenate((inside[1:], [False])) & ~edge[1:] if len(data) else inside
     starts = np.flatnonzero(inside & ~before)
-    return Words(data, starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, bounds))
+    ends = np.flatnonzero(inside & ~after) + 1
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), alone[starts] if unspaced else None)
 
 
 def in_groups(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:

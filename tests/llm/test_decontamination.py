@@ -72,10 +72,27 @@ def test_finds_every_item_within_its_budget(spark):
         assert r.distance in spans
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions: short ones must stand as they are, longer ones may be edited.
+    chinese = "法国的首都是哪一座城市？请写出它的名字和人口。"
+    items = [(1, "What is the capital?"), (2, chinese), (3, "Who was Napoleon?"), (4, "Yes, it is"), (5, "水的沸点是多少"), (6, "ประเทศไทยมีกี่จังหวัด")]
+    docs = [
+        (1, "So, what is the capital? Nobody knew."), (2, "问题：" + chinese + "答案是巴黎。"), (3, "who was  napoleon"),
+        (4, "yes, it is so. What is this capital?"), (5, chinese.replace("一座", "个").replace("请", "")), (6, "请问水的沸点是多少？一百度"),
+        (7, "水的熔点是多少"), (8, "ถามว่าประเทศไทยมีกี่จังหวัดครับ"), (9, "这座城市的人口很多，它的名字很长。"),
+    ]
+    got = D.benchmark_matches(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    found = {(r.doc_id, r.item_id): r.distance for r in got.collect()}
+    assert found == {(1, 1): 0, (2, 2): 0, (3, 3): 0, (5, 2): 3, (6, 5): 0, (8, 6): 0}
+
+
 def test_matched_documents_go(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id long, same_id string")
     matches = spark.createDataFrame([(1, 5), (1, 6), (None, 5)], "doc_id long, item_id long")
     assert [r.doc_id for r in D.without_matches(docs, matches).collect()] == [2]
     empty = spark.createDataFrame([], "item_id long, text string")
+    docs = docs.withColumnRenamed("same_id", "text")
     assert D.benchmark_matches(docs, empty).count() == 0
     assert D.benchmark_matches(docs.limit(0), empty).count() == 0
