@@ -68,13 +68,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = N
     rules = rules.where("entry is not null").groupBy("entry").agg(best).select("entry", "best.*")
     # Entries have few different path lengths, at most the length of a URL.
     length = F.length("entry") - F.coalesce(F.nullif(F.instr("entry", "/"), F.lit(0)), F.length("entry") + 1) + 1
-    known = rules.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
+    entry_labels = F.size(F.split(F.substring_index("entry", "/", 1), r"\."))
+    known = rules.groupBy(length.alias("length")).agg(F.max(entry_labels).alias("labels")).collect()
     if not known:
         return _with_verdicts(pages, url_col, new, None)
 
     urls = pages.select(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")).distinct()
     labels = F.split("host", r"\.")
-    ends = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # No entry fits by an end of the host with more labels than any entry has.
+    first = F.greatest(F.lit(1), F.size(labels) - max(r["labels"] for r in known) + 1)
+    ends = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     any_domain = F.transform(ends, lambda end: F.regexp_replace(end, r"[^.]+$", "*"))
     lengths = F.filter(F.array(*[F.lit(r["length"]) for r in known]), lambda n: n <= F.length("path"))
     lookups = (

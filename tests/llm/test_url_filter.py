@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from dimstream.llm.url_filter import BLOCKED_SITES, CRAWL_RULES, judge_urls
 
@@ -78,3 +79,13 @@ def test_blocked_sites_under_any_top_level_domain(spark):
     blocked = spark.createDataFrame([(site,) for site in BLOCKED_SITES], "entry string")
     got = {r.host: r.verdict for r in judge_urls(pages, rules, blocked).collect()}
     assert got == dict.fromkeys(hosts, "block") | dict.fromkeys([*others, "adult-x.example.com"], "allow")
+
+
+def test_a_host_of_very_many_labels(spark):
+    # Made-up host names.
+    host = "a." * 20_000 + "example.com"
+    pages = spark.createDataFrame([(1, f"http://{host}/en/x")], "page_id long, url string")
+    rules = spark.createDataFrame(list(CRAWL_RULES), "entry string, verdict string")
+    start = time.monotonic()
+    assert judge_urls(pages, rules).first().rule == "example.com/en/"
+    assert time.monotonic() - start < 30
