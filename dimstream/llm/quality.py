@@ -49,14 +49,12 @@ def _shares(flags: np.ndarray, splits: np.ndarray) -> np.ndarray:
 
 
 def _worst(flags: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """Largest share of true flags in a stretch of ``STRETCH`` words."""
-    at = np.unique(np.concatenate([splits[:-1], np.arange(0, len(flags), STRETCH)]))
-    at = at[at < len(flags)]
-    if not len(at):
-        return np.zeros(len(splits) - 1)
-    shares = np.add.reduceat(flags.astype(np.float64), at) / STRETCH
-    worst = np.zeros(len(splits) - 1)
-    np.maximum.at(worst, np.searchsorted(splits, at, side="right") - 1, shares)
+    """Largest share of true flags in any ``STRETCH`` words of each text."""
+    sums = np.concatenate(([0], np.cumsum(flags)))
+    ends = np.minimum(np.arange(len(flags)) + STRETCH, np.repeat(splits[1:], np.diff(splits)))
+    worst, some = np.zeros(len(splits) - 1), np.diff(splits) > 0
+    if some.any():
+        worst[some] = np.maximum.reduceat(sums[ends] - sums[:-1], splits[:-1][some]) / STRETCH
     return worst
 
 

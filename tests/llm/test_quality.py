@@ -29,6 +29,15 @@ def test_statistics_by_hand():
     assert rows[4]["long_words"] == 1
 
 
+def test_a_text_is_measured_alike_whatever_stands_before_it():
+    # Made-up junk within prose, after texts of different lengths.
+    text = "word " * 70 + "#! " * 60 + "word " * 33
+    alone = statistics_of(pa.array([text]))[0]
+    for n in (1, 7, 49, 120):
+        assert (statistics_of(pa.array(["x y " * n, None, text]))[2] == alone).all()
+    assert dict(zip(STATISTICS, alone))["worst_signs"] == 1
+
+
 def test_learns_from_rows_that_are_not_held_out(spark):
     # Made-up texts: plain prose is good, shouting and repeated words are bad.
     rng = random.Random(3)
