@@ -141,9 +141,15 @@ LICENSE_NOTICES = (
 MIN_DICE = 0.8
 
 
+def _text_words(text: Column) -> Column:
+    """The runs of letters and digits, in lower case, perhaps with empty ones
+    at the ends."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+
+
 def normal_words(text: Column) -> Column:
     """The runs of letters and digits, in lower case."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(_text_words(text), lambda w: w != "")
 
 
 def word_pairs(words: Column) -> Column:
@@ -163,6 +169,31 @@ def _in_common(a: Column, b: Column) -> Column:
     return F.aggregate(shared, F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
 
 
+def _with_rare_pairs(templates: DataFrame, min_dice: float) -> DataFrame:
+    """Each template's word pairs, with how many of them a match has at
+    ``least``, how many pairs it can ``reach`` over, and ``rare`` ones, of which
+    every match has one."""
+    widest = (2 - min_dice) / min_dice  # ratio of sizes that still reaches min_dice
+    pairs = word_pairs(normal_words(F.col("text")))
+    wanted = templates.select("license", pairs.alias("template")).distinct().where("size(template) > 0")
+    n = F.size("template")
+    wanted = wanted.withColumns(
+        {"least": F.ceil(n / widest - 1e-9).cast("int"), "reach": F.floor(n * widest + 1e-9).cast("int")}
+    )
+    # A match has at least ``least`` of the n pairs, so one of any n - least + 1.
+    by_length = F.array_sort(F.transform("template", lambda p: F.struct((-F.length(p)).alias("short"), p.alias("pair"))))
+    rare = F.slice(by_length, F.lit(1), n - F.col("least") + 1)
+    return wanted.withColumn("rare", F.array_distinct(rare["pair"]))
+
+
+def _may_match(words: Column, wanted: DataFrame) -> Column:
+    """Whether lower-case words can hold a match: some rare pair's longer word
+    is among them.  Other texts go before any pair is made."""
+    rare = wanted.select(F.explode("rare").alias("pair")).distinct().collect()
+    telling = sorted({max(r.pair.split(" "), key=len) for r in rare})
+    return F.arrays_overlap(words, F.array(*[F.lit(w) for w in telling]).cast("array<string>"))
+
+
 def license_notices(
     docs: DataFrame,
     templates: DataFrame,
@@ -179,14 +210,11 @@ def license_notices(
     Templates and units of fewer than two words, null and empty texts match
     nothing.  Repeated rows count once; other columns are not read.
     """
-    widest = (2 - min_dice) / min_dice  # ratio of sizes that still reaches min_dice
-    pairs = word_pairs(normal_words(F.col("text")))
-    wanted = templates.select("license", pairs.alias("template")).distinct().where("size(template) > 0")
-    n = F.size("template")
-    sizes = F.sequence(F.ceil(n / widest - 1e-9).cast("int"), F.floor(n * widest + 1e-9).cast("int"))
     # Stored, its size is known before the join, so that Spark can broadcast it
     # from the start instead of shuffling all texts first.
-    wanted = stored(wanted.withColumn("pairs", F.explode(sizes)), "license_templates")
+    wanted = stored(
+        _with_rare_pairs(templates, min_dice).withColumn("pairs", F.explode(F.sequence("least", "reach"))), "license_templates"
+    )
 
     lines = F.split(F.col(text_col), "\n")
     units = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("notice")))
@@ -194,8 +222,10 @@ def license_notices(
     units = F.when(F.size(lines) > 1, F.concat(whole, units)).otherwise(units)
     met = (
         docs.where(F.length(text_col) > 0)
+        .where(_may_match(_text_words(F.col(text_col)), wanted))
         .select(F.col(id_col).alias("id"), F.explode(units).alias("unit"))
         .select("id", "unit.*", normal_words(F.col("unit.notice")).alias("words"))
+        .where(_may_match(F.col("words"), wanted))
         .withColumn("pairs", F.size("words") - 1)
         .join(wanted, "pairs")
         .withColumn("own", word_pairs(F.col("words")))
@@ -223,17 +253,7 @@ def notice_stretches(
     ``templates`` is as for ``license_notices``; its word pairs become part of
     the query, so it should be a list of notices, not a corpus.
     """
-    widest = (2 - min_dice) / min_dice
-    pairs = word_pairs(normal_words(F.col("text")))
-    wanted = templates.select("license", pairs.alias("template")).distinct().where("size(template) > 0")
-    n = F.size("template")
-    wanted = wanted.withColumns(
-        {"least": F.ceil(n / widest - 1e-9).cast("int"), "reach": F.floor(n * widest + 1e-9).cast("int")}
-    )
-    # A match has at least ``least`` of the n pairs, so one of any n - least + 1.
-    by_length = F.array_sort(F.transform("template", lambda p: F.struct((-F.length(p)).alias("short"), p.alias("pair"))))
-    rare = F.slice(by_length, F.lit(1), n - F.col("least") + 1)
-    wanted = wanted.withColumn("rare", F.array_distinct(rare["pair"]))
+    wanted = _with_rare_pairs(templates, min_dice)
     wanted = stored(wanted.withColumn("pair", F.explode("rare")), "license_stretches")
     known = [r.pair for r in wanted.select(F.explode("template").alias("pair")).distinct().collect()]
 
@@ -246,6 +266,7 @@ def notice_stretches(
     first_rare = F.get(F.filter("hits.pair", lambda p: F.array_contains("rare", p)), 0)
     near = (
         docs.where(F.length(text_col) > 0)
+        .where(_may_match(_text_words(F.col(text_col)), wanted))
         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), words.alias("words"))
         .select("id", "text", hits.alias("hits"))
         .select("id", "text", "hits", F.explode_outer(F.array_distinct("hits.pair")).alias("pair"))
@@ -348,7 +369,7 @@ def all_notices(
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key")
     texts = docs.select(key, F.col(text_col).alias("text"))
-    units = license_notices(texts, templates, min_dice, "key", "text")
+    units = stored(license_notices(texts, templates, min_dice, "key", "text"), "license_units")
     stretches = notice_stretches(texts, templates, min_dice, "key", "text").alias("s")
     listed = units.select("key", "license", "line_no").alias("u")
     same = (F.col("s.key") == F.col("u.key")) & (F.col("s.license") == F.col("u.license"))
