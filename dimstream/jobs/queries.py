@@ -21,6 +21,7 @@ from dimstream.jobs.loads import (
     seed_table,
     stored_events,
 )
+from dimstream.jobs.user_table import UserTable
 from dimstream.operators import merge
 from dimstream.plans import behaviour as B
 from dimstream.plans import countries as C
@@ -31,7 +32,7 @@ from dimstream.plans import records
 from dimstream.plans import report as R
 from dimstream.plans import users as U
 from dimstream.session import new_folder, unique_name
-from dimstream.sinks.tables import create_report_table, replace_day, stage, write_days
+from dimstream.sinks.tables import commit_table, create_report_table, replace_day, stage, write_days
 from dimstream.sources import tables as T
 from dimstream.sources.landing import select_files
 from dimstream.streaming.counts import daily_type_counts_stream, latest_counts, record_count_changes
@@ -45,6 +46,8 @@ RERUN_CUTOFF = "2026-01-21 00:00:00"
 REPORT_COLUMNS = list(R.REPORT_COLUMNS)
 #: Users who asked for their data.
 ASKING_USERS = ("user_1000", "user_1022", "user_3840")
+#: The delivery of user files that proved wrong.
+WRONG_DELIVERY = "landing/user/2026-01-10/"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +142,29 @@ def user_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return U.feed_freshness(T.user_feed(spark, root))
 
 
+def user_feed_types_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: each field of the user records, the types its values had, and in how many lines."""
+    return U.field_types(T.user_feed(spark, root))
+
+
+def withdraw_user_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The user table after one wrong delivery of files, loaded with the others, was undone."""
+    table = UserTable(spark, unique_name("user_table"), PURGE_CODE)
+    table.start_from(T.user_dim(spark, root))
+    table.load(T.user_feed(spark, root))
+    table.withdraw(WRONG_DELIVERY)
+    return table.read()
+
+
+def repair_user_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded user table after country codes in another case or with outer spaces were corrected."""
+    name = unique_name("user_table")
+    seed_table(spark, name, T.USER_TABLE_SCHEMA, T.user_dim(spark, root))
+    loaded = load_users_into(spark, T.user_feed(spark, root), name, PURGE_CODE).table
+    repaired = D.repair_country_codes(loaded, T.country_dim(spark, root))
+    return commit_table(spark, name, repaired, new_folder(spark, "tables", name))
+
+
 def user_country_history(spark: SparkSession, root: str) -> DataFrame:
     """The country of each user over time, as periods without gaps or overlaps."""
     return H.user_country_history(T.user_feed(spark, root), T.user_dim(spark, root))
@@ -341,6 +367,16 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return B.user_sessions(E.distinct_events(_events(spark, root)))
 
 
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the greatest number of visits open at the same moment, and when that was."""
+    return B.peak_concurrent_sessions(stage(user_sessions(spark, root), new_folder(spark, "staged", "sessions")))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and number of days later: how many of the users first seen that day were active."""
+    return B.user_retention(_events(spark, root))
+
+
 def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per day: users who viewed, then clicked, then purchased."""
     steps = E.distinct_events(_events(spark, root)).select("date", "user_id", "event_type", "event_timestamp")

@@ -1,6 +1,6 @@
-"""How users behave: visits and daily conversion, from distinct events.
+"""How users behave: visits, daily conversion and return.
 
-Both jobs expect one row per event id (``dimstream.plans.events.
+Visits and conversion expect one row per event id (``dimstream.plans.events.
 distinct_events``), so that redelivered messages count once.
 """
 
@@ -92,3 +92,57 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
             F.count("_bought").alias("purchased"),
         )
     )
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC day: the greatest number of visits open at one instant, and the
+    earliest such instant.  A visit is open from its first event to its last,
+    both included.
+
+    The running count is taken in two steps, over the minutes of a day and over
+    the instants of a minute, so that no task orders the visits of a whole day.
+    """
+    day_long = 1440 * _MICROS_PER_MINUTE
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    days = F.sequence(F.floor(start / F.lit(day_long)), F.floor(end / F.lit(day_long)))
+    by_day = sessions.select(F.explode(days).alias("_day"), start.alias("_from"), end.alias("_to"))
+    opens = by_day.select("_day", F.greatest("_from", F.col("_day") * day_long).alias("_at"), F.lit(1).alias("_change"))
+    # It is still open at its last event, and no longer a microsecond later.
+    closes = by_day.select("_day", (F.col("_to") + 1).alias("_at"), F.lit(-1).alias("_change"))
+    closes = closes.where(F.col("_at") < (F.col("_day") + 1) * day_long)
+    minute = F.floor(F.col("_at") / F.lit(_MICROS_PER_MINUTE)).alias("_minute")
+    instants = opens.unionAll(closes).groupBy("_day", minute, "_at").agg(F.sum("_change").alias("_change"))
+
+    earlier = Window.partitionBy("_day").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = instants.groupBy("_day", "_minute").agg(F.sum("_change").alias("_change"))
+    before = minutes.select("_day", "_minute", F.coalesce(F.sum("_change").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_day", "_minute").orderBy("_at")
+    running = instants.select("_day", "_minute", "_at", F.sum("_change").over(within).alias("_open"))
+    peak = F.max(F.struct((F.col("_before") + F.col("_open")).alias("n"), (-F.col("_at")).alias("at")))
+    return (
+        running.join(before, ["_day", "_minute"])
+        .groupBy("_day")
+        .agg(peak.alias("_peak"))
+        .select(
+            F.date_from_unix_date(F.col("_day").cast("int")).alias("date"),
+            F.col("_peak.n").alias("peak_sessions"),
+            F.timestamp_micros(-F.col("_peak.at")).alias("peak_at"),
+        )
+    )
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many are active so many days later.
+
+    Takes events as decoded: repeated messages change nothing, as a user counts
+    once a day."""
+    active = events.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select("user_id", "date").distinct()
+    first = F.min("date").over(Window.partitionBy("user_id"))
+    counts = (
+        active.select("date", first.alias("first_date"))
+        .groupBy("first_date", F.date_diff("date", "first_date").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # Everybody is active on the first day.
+    new_users = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("first_date"))
+    return counts.select("first_date", "days_later", new_users.alias("new_users"), "active_users")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstream.operators.lookup import fill_unknown, left_lookup
@@ -60,3 +62,22 @@ def inactive_users(users: DataFrame, day_events: DataFrame) -> DataFrame:
     stored = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     active = day_events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     return stored.join(active, "user_id", "left_anti")
+
+
+def _plain_code(code: Column) -> Column:
+    """A country code without outer spaces and with A-Z as capitals."""
+    return F.translate(F.btrim(code, F.lit(" ")), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def repair_country_codes(users: DataFrame, countries: DataFrame) -> DataFrame:
+    """The user rows, their country codes spelt as in the country table.
+
+    A code is replaced if it differs only in outer spaces or the case of A-Z from
+    exactly one known code; a code that fits several stays, as do NULLs and
+    unknown codes."""
+    known = countries.where(F.col("country_code").isNotNull()).groupBy(_plain_code(F.col("country_code")).alias("_plain"))
+    spelt = known.agg(F.min("country_code").alias("_known"), F.max("country_code").alias("_other"))
+    spelt = spelt.where("_known = _other").drop("_other")
+    repaired = users.join(spelt, _plain_code(users["country_code"]) == spelt["_plain"], "left")
+    repaired = repaired.withColumn("country_code", F.coalesce("_known", "country_code"))
+    return repaired.select(*users.columns)

@@ -197,3 +197,24 @@ SELECT "partition", "offset", arrived_at, json_extract_string(o, '$.event_id') A
        json_extract_string(o, '$.user_id') AS user_id, json_extract_string(o, '$.event_type') AS event_type,
        repaired AS event_timestamp, CAST(timezone('UTC', repaired) AS DATE) AS "date"
 FROM day_first WHERE repaired IS NOT NULL"""
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""WITH visits AS ({USER_SESSIONS_SQL}), spans AS (
+  SELECT epoch_us(session_start) AS opened, epoch_us(session_end) AS closed FROM visits
+), by_day AS (
+  SELECT unnest(range(opened // 86400000000, closed // 86400000000 + 1)) AS day, opened, closed FROM spans
+), clipped AS (
+  SELECT day, greatest(opened, day * 86400000000) AS opened, closed FROM by_day
+), counted AS (
+  SELECT day, opened AS moment,
+         (SELECT count(*) FROM clipped c WHERE c.day = o.day AND c.opened <= o.opened AND c.closed >= o.opened) AS n
+  FROM (SELECT DISTINCT day, opened FROM clipped) o
+)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS "date", n AS peak_sessions, make_timestamptz(moment) AS peak_at
+FROM counted QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, moment) = 1"""
+
+USER_RETENTION_SQL = f"""WITH {DECODED_EVENTS}, active AS (
+  SELECT DISTINCT user_id, "date" AS day FROM decoded WHERE user_id IS NOT NULL AND "date" IS NOT NULL
+), firsts AS (SELECT user_id, min(day) AS first_date FROM active GROUP BY user_id)
+SELECT first_date, CAST(day - first_date AS INTEGER) AS days_later,
+       (SELECT count(*) FROM firsts f WHERE f.first_date = firsts.first_date) AS new_users, count(*) AS active_users
+FROM active JOIN firsts USING (user_id) GROUP BY first_date, day"""

@@ -9,10 +9,13 @@ typed columns NULL.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstream.functions import json_text as J
@@ -25,6 +28,10 @@ from dimstream.sources.tables import USER_COLUMNS
 USER_SUFFIX = ".json"
 KEY = "user_id"
 
+#: Names of the JSON types, by what Python reads them as.
+JSON_TYPES = {
+    dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "fraction"
+}
 
 USER_FIELDS = (
     J.JsonField("user_id", "$.user_id", "text"),
@@ -82,14 +89,59 @@ def field_census(feed: DataFrame) -> DataFrame:
     )
 
 
+def _landing_date() -> Column:
+    """The day named by the folder that holds a landing file, else NULL."""
+    return J.iso_date(F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1))
+
+
+def _value_types(body: str) -> set[tuple[str, str]]:
+    """Each field of a JSON object, nested ones included, with the type of its value."""
+    found = set()
+    # Numbers need not be read, only told apart by the way they are written.
+    open_values = [(None, json.loads(body, parse_int=lambda _: 0, parse_float=lambda _: 0.5))]
+    while open_values:
+        path, value = open_values.pop()
+        if path is not None:
+            found.add((path, JSON_TYPES[type(value)]))
+        if isinstance(value, dict):
+            open_values += [(name if path is None else f"{path}.{name}", v) for name, v in value.items()]
+        elif isinstance(value, list):
+            open_values += [(f"{path}[]", v) for v in value]
+    return found
+
+
+def field_types(feed: DataFrame) -> DataFrame:
+    """Per landing day: the fields of the landing objects, the types that their
+    values had, and the number of lines with each.
+
+    Names in nested objects follow their parent's and a dot, and elements of
+    arrays have the array's name and ``[]``.  Spark's own JSON types don't tell
+    ``2.0`` from ``2``, so the lines are read in Python, and counted there before
+    anything is shuffled."""
+    objects = J.read_json_fields(landing_lines(feed, USER_SUFFIX), "line", [], ok="__ok").where("__ok")
+    lines = objects.select(_landing_date().alias("landing_date"), J.strip_blank(F.col("line")).alias("line"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for day, line in zip(batch.column("landing_date"), batch.column("line")):
+                counts.update((day.as_py(), *field) for field in _value_types(line.as_py()))
+            rows = [(day, name.encode("utf-8", "replace").decode(), kind, n) for (day, name, kind), n in counts.items()]
+            columns = zip(*rows) if rows else [[], [], [], []]
+            types = [pa.date32(), pa.string(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["landing_date", "field", "type", "lines"])
+
+    counted = lines.mapInArrow(count, "landing_date date, field string, type string, lines bigint")
+    return counted.groupBy("landing_date", "field", "type").agg(F.sum("lines").alias("lines"))
+
+
 def feed_freshness(feed: DataFrame) -> DataFrame:
     """Per landing day, named by the folder that holds the file: files,
     versions, the newest version and its age in days at landing.  Files in
     folders that name no day share the NULL day."""
     clean, _ = quality.split_corrupt(parse_user_feed(feed), [KEY])
-    folder = F.regexp_extract("file_path", r"([^/]*)/[^/]*\z", 1)
     return (
-        clean.groupBy(J.iso_date(folder).alias("landing_date"))
+        clean.groupBy(_landing_date().alias("landing_date"))
         .agg(
             F.count_distinct("file_path").alias("files"),
             F.count(F.lit(1)).alias("versions"),

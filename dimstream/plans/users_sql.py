@@ -166,3 +166,29 @@ COUNTRY_PERIODS = f"""{PARSED_USERS}, known_versions AS (
 )"""
 
 USER_COUNTRY_HISTORY_SQL = f"WITH {COUNTRY_PERIODS} SELECT * FROM country_periods"
+
+# Holds for field names without dots, brackets and quotes that occur once in their object.
+USER_FEED_TYPES_BY_DAY_SQL = """
+WITH objects AS (
+  SELECT file_path, line_no, line, regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS folder FROM user_feed
+  WHERE suffix(file_path, '.json') AND json_valid(line) AND json_type(line) = 'OBJECT'
+), fields AS (
+  SELECT DISTINCT file_path, line_no, folder, regexp_replace(fullkey[3:], '\\[[0-9]+\\]', '[]', 'g') AS field,
+         CASE "type" WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+           WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction' ELSE lower("type") END AS "type"
+  FROM objects, json_tree(objects.line) WHERE fullkey <> '$'
+)
+SELECT CASE WHEN regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(folder AS DATE) END AS landing_date,
+       field, "type", count(*) AS lines
+FROM fields GROUP BY ALL"""
+
+WITHDRAWN_USER_DELIVERY_SQL = f"""WITH user_feed AS (
+  SELECT * FROM main.user_feed WHERE NOT starts_with(file_path, 'landing/user/2026-01-10/')
+), {LOADED_USERS} SELECT {USER_COLS} FROM loaded_users"""
+
+REPAIRED_COUNTRY_CODES_SQL = f"""WITH {LOADED_USERS}, plain_codes AS (
+  SELECT upper(trim(country_code, ' ')) AS plain, min(country_code) AS known FROM country_dim
+  WHERE country_code IS NOT NULL GROUP BY plain HAVING count(DISTINCT country_code) = 1
+)
+SELECT user_id, created_at, coalesce(known, country_code) AS country_code, device
+FROM loaded_users LEFT JOIN plain_codes ON upper(trim(country_code, ' ')) = plain"""

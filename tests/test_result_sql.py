@@ -85,6 +85,11 @@ CASES = {
     "repair_rejected_messages": (Q.repair_rejected_messages, ES.REPAIR_REJECTED_MESSAGES_SQL),
     "user_sessions": (Q.user_sessions, ES.USER_SESSIONS_SQL),
     "purchase_funnel": (Q.purchase_funnel, ES.PURCHASE_FUNNEL_SQL),
+    "peak_concurrent_sessions": (Q.peak_concurrent_sessions, ES.PEAK_CONCURRENT_SESSIONS_SQL),
+    "user_retention": (Q.user_retention, ES.USER_RETENTION_SQL),
+    "user_feed_types_by_day": (Q.user_feed_types_by_day, US.USER_FEED_TYPES_BY_DAY_SQL),
+    "withdraw_user_delivery": (Q.withdraw_user_delivery, US.WITHDRAWN_USER_DELIVERY_SQL),
+    "repair_user_country_codes": (Q.repair_user_country_codes, US.REPAIRED_COUNTRY_CODES_SQL),
     "activity_by_country_at_event_time": (Q.activity_by_country_at_event_time, RS.ACTIVITY_BY_COUNTRY_AT_EVENT_TIME_SQL),
 }
 
