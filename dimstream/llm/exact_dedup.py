@@ -1,14 +1,15 @@
 """Exact duplicates, found by exchanging compressed fingerprints.
 
-Each sender (the rows of one stored task) sorts the fingerprints of its
-texts and sends them, Golomb-Rice coded, to the owners of the fingerprint
-ranges.  An owner answers each message with a bitmap of the fingerprints that
+Each task sorts the fingerprints of the texts that it reads and sends them,
+Golomb-Rice coded, to the owners of the fingerprint ranges.  An owner answers each message with a bitmap of the fingerprints that
 others hold too.  Only texts marked so, the suspects, are shuffled and
 compared byte by byte.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from dimstream.llm.words import ascii_lower
 PRINT_BITS = 48
 #: Fingerprints that one owner looks after, on average.
 OWNER_ROWS = 1 << 16
+#: Fingerprints that a task gathers, at least, before it sends them.
+SENDER_ROWS = 1 << 20
 
 
 def rice_encode(values: np.ndarray, shift: int) -> tuple[bytes, bytes]:
@@ -48,20 +51,32 @@ def _shift(n: int, span: int) -> int:
 
 
 def shared_prints(prints: DataFrame, owners: int) -> DataFrame:
-    """The values of column ``print`` that several rows hold, once for each
-    ``sender`` that holds them."""
+    """The values of column ``print`` that several rows hold, some repeated.
+
+    Each task codes the values that it reads and sends one message to each
+    owner.  The answers are joined to the messages, so nothing but coded values,
+    bitmaps and the shared values themselves are shuffled."""
     span = (1 << PRINT_BITS) // owners + 1
 
-    def send(rows: pd.DataFrame) -> pd.DataFrame:
-        held, counts = np.unique(rows["print"].to_numpy(), return_counts=True)
+    def coded(values: list[np.ndarray]) -> pd.DataFrame:
+        held, counts = np.unique(np.concatenate(values), return_counts=True)
         out = []
         cuts = np.flatnonzero(np.diff(held // span, prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(held)]):
             owner = int(held[a] // span)
             unary, low = rice_encode(held[a:b] - owner * span, _shift(b - a, span))
-            twice = np.packbits(counts[a:b] > 1).tobytes()
-            out.append((int(rows["sender"].iloc[0]), owner, b - a, unary, low, twice))
-        return pd.DataFrame(out, columns=["sender", "owner", "n", "unary", "low", "twice"])
+            out.append((owner, b - a, unary, low, np.packbits(counts[a:b] > 1).tobytes()))
+        return pd.DataFrame(out, columns=["owner", "n", "unary", "low", "twice"])
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            waiting.append(batch["print"].to_numpy())
+            if sum(map(len, waiting)) >= SENDER_ROWS:
+                yield coded(waiting)
+                waiting = []
+        if waiting:
+            yield coded(waiting)
 
     def answer(messages: pd.DataFrame) -> pd.DataFrame:
         sent = [rice_decode(m.unary, m.low, m.n, _shift(m.n, span)) for m in messages.itertuples()]
@@ -69,23 +84,19 @@ def shared_prints(prints: DataFrame, owners: int) -> DataFrame:
         _, at = np.unique(np.concatenate(sent), return_inverse=True)
         shared = np.bincount(at, weights=1 + np.concatenate(twice))[at] > 1
         bitmaps = np.split(shared, np.cumsum(messages["n"].to_numpy())[:-1])
-        return messages[["sender", "owner"]].assign(shared=[np.packbits(b).tobytes() for b in bitmaps])
-
-    def mark(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        held = np.unique(rows["print"].to_numpy())
-        owner = held // span
-        shared = np.zeros(len(held), dtype=bool)
-        for a in answers.itertuples():
-            own = np.flatnonzero(owner == a.owner)
-            shared[own] = np.unpackbits(np.frombuffer(a.shared, dtype=np.uint8))[: len(own)]
-        return pd.DataFrame({"print": held[shared]})
-
-    by_sender = prints.select("sender", "print").groupBy("sender")
-    messages = by_sender.applyInPandas(
-        send, "sender int, owner long, n long, unary binary, low binary, twice binary"
-    )
-    answers = messages.groupBy("owner").applyInPandas(answer, "sender int, owner long, shared binary")
-    return by_sender.cogroup(answers.groupBy("sender")).applyInPandas(mark, "print long")
+        return messages[["message"]].assign(shared=[np.packbits(b).tobytes() for b in bitmaps])
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for m in batch.itertuples():
+                held = rice_decode(m.unary, m.low, m.n, _shift(m.n, span)) + m.owner * span
+                shared = np.unpackbits(np.frombuffer(m.shared, dtype=np.uint8))[: m.n].astype(bool)
+                yield pd.DataFrame({"print": held[shared]})
+
+    sent = prints.select("print").mapInPandas(send, "owner long, n long, unary binary, low binary, twice binary")
+    messages = stored(sent.withColumn("message", F.monotonically_increasing_id()), "messages")
+    answers = messages.groupBy("owner").applyInPandas(answer, "message long, shared binary")
+    return messages.join(answers, "message").mapInPandas(mark, "print long")
 
 
 def exact_duplicates(
@@ -104,10 +115,7 @@ def exact_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     print_of = F.shiftrightunsigned(F.xxhash64("text"), 64 - PRINT_BITS)
     prints = stored(
-        rows.select(
-            "id", F.unhex(F.sha2("text", 256)).alias("sha"), print_of.alias("print"), F.spark_partition_id().alias("sender")
-        ),
-        "prints",
+        rows.select("id", F.unhex(F.sha2("text", 256)).alias("sha"), print_of.alias("print")), "prints"
     )
     owners = prints.count() // owner_rows + 1
     shared = stored(shared_prints(prints, owners).distinct(), "shared_prints")

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from dimstream.llm.exact_dedup import exact_duplicates, rice_decode, rice_encode
+from dimstream.llm.exact_dedup import PRINT_BITS, exact_duplicates, rice_decode, rice_encode, shared_prints
 
 SCHEMA = "doc_id long, text string, kept string, sha int"
 
@@ -17,6 +17,14 @@ def test_golomb_code_round_trip(values, shift):
     assert (rice_decode(*rice_encode(values, shift), len(values), shift) == values).all()
 
 
+def test_shared_prints_within_and_between_tasks(spark):
+    top = (1 << PRINT_BITS) - 1
+    values = [0, 0, 5, 6, 7, 7, 7, top, top, top - 1, *range(1000, 1200), 1100]
+    prints = spark.createDataFrame([(v,) for v in values], "print long").repartition(4)
+    for owners in (1, 9):
+        assert {r["print"] for r in shared_prints(prints, owners).collect()} == {0, 7, 1100, top}
+
+
 def expected(rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     norm = [(i, (t or "").translate(lower)) for i, t, *_ in rows]
