@@ -9,10 +9,13 @@ from dimstream.llm.storage import stored
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
-    """Tie each node's neighbours, and the node, to the least of them all."""
+    """Tie each node's neighbours, and the node, to the least of them all.
+
+    The least ones are stored first: Spark splits a node with very many edges
+    in a join of stored tables, but not in a join with an aggregate."""
     both = edges.unionAll(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    tied = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    tied = both.join(stored(least, "least"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
     return tied.where("a <> b").distinct()
 
 
