@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimstream.llm.decontamination import benchmark_matches, without_matches
 from dimstream.llm.jobs import SHARD_BYTES
 from dimstream.llm.mixing import mix_sources, mixed_documents
-from dimstream.llm.near_dedup import near_duplicates
+from dimstream.llm.near_dedup import without_near_duplicates
 from dimstream.llm.quality import good_documents
 from dimstream.llm.sharding import sharded
 from dimstream.llm.storage import stored
@@ -27,8 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("not kept")
-    return without_matches(docs, dropped)
+    return without_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

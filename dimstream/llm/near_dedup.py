@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dimstream.llm.bloom import possible
 from dimstream.llm.components import components
-from dimstream.llm.storage import stored
+from dimstream.llm.storage import free_name, stored
 from dimstream.llm.words import in_groups, mixed, runs, words_of
 
 #: Two texts at the threshold (0.8) miss each other in all bands with a
@@ -34,6 +34,8 @@ BINS = BANDS * BAND_BINS
 PART_TEXTS, PART_SHINGLES = 500, 2_000_000
 #: Shingles compared at once, to bound the memory of a comparison.
 SLICE = 8192
+#: Rows that their id does not tell apart get numbers from here on.
+FIRST_ROW_NUMBER = 1 << 62
 
 
 class Rule(NamedTuple):
@@ -248,3 +250,36 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id"
         .unionAll(sketched.where("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id")))
         .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept"))
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents, of each group of near-duplicates only the one with the
+    least id.  All columns stay.
+
+    Ids must be integers below 2 ** 62.  Rows without an id, or with one that
+    other rows have too, are judged each by its own text.  They come after all
+    others in their group, in no stated order; of those with equal id and text,
+    any one stays.
+    """
+    row, again = free_name(docs, "row_number"), free_name(docs, "again")
+    number = F.col(id_col).cast("long")
+    counts = docs.select(number.alias(row)).groupBy(row).agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(counts.where(f"n > 1 or {row} is null").select(row), "shared_ids")
+    any_shared = bool(shared.head(1))
+    numbered = docs.withColumn(row, number)
+    if any_shared:
+        # Few ids are shared, so this join leaves the texts where they are.
+        marks = shared.select(F.col(row).alias("id"), F.lit(True).alias("mark"))
+        by_text = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 2) + F.lit(FIRST_ROW_NUMBER)
+        docs_, marks_ = numbered.alias("docs"), marks.alias("marks")
+        joined = docs_.join(marks_, F.col(f"docs.{row}").eqNullSafe(F.col("marks.id")), "left")
+        numbered = joined.select("docs.*", F.col("marks.mark").alias(again))
+        numbered = numbered.withColumn(row, F.when(F.col(again), by_text).otherwise(F.col(row))).drop(again)
+    dropped = stored(near_duplicates(numbered, rule, row, text_col).where("not kept").select(row), "dropped")
+    kept = numbered.join(dropped.distinct(), row, "left_anti")
+    if any_shared:
+        late = F.col(row) >= FIRST_ROW_NUMBER
+        kept = kept.where(~late).unionByName(kept.where(late).dropDuplicates([row]))
+    return kept.drop(row)

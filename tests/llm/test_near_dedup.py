@@ -8,7 +8,7 @@ import pytest
 
 from dimstream.llm import near_dedup
 from dimstream.llm.components import components
-from dimstream.llm.near_dedup import Rule, near_duplicates, shingle_sets
+from dimstream.llm.near_dedup import Rule, near_duplicates, shingle_sets, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -81,3 +81,18 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (2, 2, True), (2, 2, True), (3, 2, False)]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_of_each_group_stays_also_where_ids_repeat(spark):
+    one, two, three = ("one two three four five six", "red green blue grey pink black", "a b c d e f g")
+    rows = [(1, one, "x"), (4, one, "x"), (5, one, "x"), (5, two, "x"), (6, three, "x"), (6, three, "y"), (None, two, "x")]
+    rows += [(None, "alone in the whole wide world", "x"), (7, None, "x"), (8, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, again string")
+    got = without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in got.collect()]
+    assert sorted(t for _, t in got if t) == sorted([one, two, three, "alone in the whole wide world"])
+    assert (1, one) in got and (6, three) in got and (7, None) in got and (8, "") in got and len(got) == 6
+    plain = without_near_duplicates(docs.where("doc_id < 5 or doc_id > 6"))
+    assert sorted(r.doc_id for r in plain.collect()) == [1, 7, 8]
+    assert without_near_duplicates(docs.limit(0)).count() == 0
