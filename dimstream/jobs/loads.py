@@ -1,8 +1,8 @@
 """Dimension loads into catalog tables, and the event ingestion run.
 
-A load parses the landing lines once into a staged Parquet folder, then
-derives the audit counts, the rejected lines and the new table version from
-that folder.  The new version is written to a fresh location and the table
+A load parses the landing lines once into a staged Parquet folder, taking the
+audit counts on the way, then derives the rejected lines and the new table
+version from that folder.  The new version is written to a fresh location and the table
 is pointed at it, so the files being read are never overwritten and a
 failed load leaves the table as it was.
 """
@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dimstream.operators.quality import load_audit
+from dimstream.operators.quality import audit_counts
 from dimstream.plans import countries as C
 from dimstream.plans import users as U
 from dimstream.session import new_folder
-from dimstream.sinks.tables import commit_table, create_table_if_absent, stage
+from dimstream.sinks.tables import commit_table, create_table_if_absent, stage_counted
 from dimstream.sources.landing import number_lines
 from dimstream.sources.tables import COUNTRY_TABLE_SCHEMA, USER_TABLE_SCHEMA
 from dimstream.streaming.files_once import landing_file_stream
@@ -62,9 +62,9 @@ def load_users_into(
     ``admit`` selects the versions that may be loaded, for example those of
     users who were not erased."""
     create_table_if_absent(spark, name, USER_TABLE_SCHEMA, new_folder(spark, "tables", name, "empty"))
-    parsed = stage(U.parse_user_feed(feed, keep_line=True), new_folder(spark, "staged", "user_feed"))
+    lines = U.parse_user_feed(feed, keep_line=True)
+    parsed, audit = stage_counted(lines, new_folder(spark, "staged", "user_feed"), audit_counts([U.KEY]))
     plan = U.plan_user_load(parsed, spark.table(name), purge_code, admit)
-    audit = plan.audit.collect()[0].asDict()
     return _finish_load(spark, name, plan, audit, new_folder(spark, "rejects", "user_feed"))
 
 
@@ -76,8 +76,8 @@ def load_countries_into(
     one code with two names.  ``on_audit`` receives the audit counts before
     that check, so that they are known for a failed load too."""
     create_table_if_absent(spark, name, COUNTRY_TABLE_SCHEMA, new_folder(spark, "tables", name, "empty"))
-    parsed = stage(C.parse_country_feed(feed, keep_line=True), new_folder(spark, "staged", "country_feed"))
-    audit = load_audit(parsed, [C.KEY]).collect()[0].asDict()
+    lines = C.parse_country_feed(feed, keep_line=True)
+    parsed, audit = stage_counted(lines, new_folder(spark, "staged", "country_feed"), audit_counts([C.KEY]))
     if on_audit is not None:
         on_audit(audit)
     plan = C.plan_country_load(parsed, spark.table(name))

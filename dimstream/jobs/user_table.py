@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from dimstream.jobs.loads import LoadReport
 from dimstream.operators.merge import merge_log
+from dimstream.operators.quality import audit_counts
 from dimstream.plans import users as U
 from dimstream.session import new_folder
-from dimstream.sinks.tables import quote_name, stage
+from dimstream.sinks.tables import quote_name, stage, stage_counted
 from dimstream.sources.tables import USER_COLUMNS, USER_TABLE_SCHEMA
 
 #: Buckets of a new table.  A bucket should fill a file or a few.
@@ -122,7 +123,8 @@ class UserTable:
         """Load landing lines ``(file_path, line_no, line)`` by the rules of
         :func:`dimstream.plans.users.plan_user_load`, without withdrawn files."""
         path = new_folder(self.spark, "staged", "user_feed")
-        parsed = stage(U.parse_user_feed(self._not_withdrawn(feed), keep_line=True), path)
+        lines = U.parse_user_feed(self._not_withdrawn(feed), keep_line=True)
+        parsed, audit = stage_counted(lines, path, audit_counts([U.KEY]))
         number = max(self._parts(self._loads), default=0) + 1
         self.spark.sql(f"ALTER TABLE {quote_name(self._loads)} ADD PARTITION (load_no = {number}) LOCATION '{path}'")
         self.spark.catalog.refreshTable(self._loads)
@@ -139,7 +141,7 @@ class UserTable:
             self._point(self.name, changed, *self._write(after))
         rejects = new_folder(self.spark, "rejects", "user_feed")
         plan.rejects.write.parquet(rejects)
-        return LoadReport(table=self.read(), audit=plan.audit.collect()[0].asDict(), rejects_path=rejects)
+        return LoadReport(table=self.read(), audit=audit, rejects_path=rejects)
 
     def _changed(self, log: DataFrame) -> set[int]:
         """The buckets of the users that are not as before, by a log of changes."""

@@ -44,13 +44,18 @@ def reject_reasons(parsed: DataFrame, keys: Sequence[str], raw: str = "line") ->
     return parsed.where(~is_clean(keys)).select("file_path", "line_no", F.col(raw).alias("line"), reason.alias("reason"))
 
 
-def load_audit(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of counts in a single pass: all rows, parsed rows, corrupt
-    rows and parsed rows lacking a key."""
+def audit_counts(keys: Sequence[str]) -> list[Column]:
+    """Counts of parsed rows: all rows, parsed rows, corrupt rows and parsed
+    rows lacking a key."""
     corrupt = F.col(CORRUPT).isNotNull()
-    return parsed.agg(
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(~corrupt).alias("parsed_rows"),
         F.count_if(corrupt).alias("corrupt_rows"),
         F.count_if(~corrupt & ~_keys_present(keys)).alias("missing_key_rows"),
-    )
+    ]
+
+
+def load_audit(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of :func:`audit_counts`, taken in a single pass."""
+    return parsed.agg(*audit_counts(keys))

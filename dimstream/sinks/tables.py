@@ -11,8 +11,9 @@ partitioned by date where a run replaces only the days it computed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,14 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_counted(df: DataFrame, path: str, counts: Sequence[Column]) -> tuple[DataFrame, dict[str, int]]:
+    """As :func:`stage`, with named aggregates over ``df`` that are taken
+    while it is written, so that nothing is read again for them."""
+    observed = Observation()
+    rows = stage(df.observe(observed, *counts), path)
+    return rows, observed.get
+
+
 def quote_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 

@@ -146,3 +146,14 @@ def test_nightly_refresh_stops_at_a_conflicting_country_batch(spark, tmp_path):
         Q.nightly_refresh(spark, str(root))
     created = {t.name for t in spark.catalog.listTables()} - tables_before
     assert all(name.startswith("country_table") for name in created)
+
+
+def test_load_counts_come_from_the_write(spark):
+    # Made-up lines: a good one, one that is cut off, and one without a user.
+    texts = ['{"user_id": "user_1", "created_at": "2026-01-01T00:00:00"}', '{"user_id": "us', '{"country_code": "DE"}']
+    feed = spark.createDataFrame([("landing/user/a.json", i, t) for i, t in enumerate(texts, 1)], "file_path string, line_no bigint, line string")
+    name = unique_name("counted")
+    for lines, counts in ((feed, (3, 2, 1, 1)), (feed.limit(0), (0, 0, 0, 0))):
+        report = load_users_into(spark, lines, name)
+        assert tuple(report.audit.values()) == counts
+        assert spark.read.parquet(report.rejects_path).count() == counts[2] + counts[3]
