@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dimstream.llm.storage import free_name
+from dimstream.llm.storage import free_name, stored
 from dimstream.llm.words import in_groups, runs, words_of
 
 #: Edits (words changed, added or left out) for each word of an item.
@@ -175,7 +175,10 @@ def benchmark_matches(
 
 
 def without_matches(docs: DataFrame, matches: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that no row of ``matches`` names."""
+    """The documents that no row of ``matches`` names.
+
+    The ids found are stored first.  Where they are few, Spark then sees that
+    and sends them to the texts instead of shuffling all texts."""
     same = free_name(docs, "same_id")
-    found = matches.select(F.col(id_col).alias(same)).distinct()
+    found = stored(matches.select(F.col(id_col).alias(same)).distinct(), "matched_ids")
     return docs.join(found, F.col(id_col).eqNullSafe(F.col(same)), "left_anti")
