@@ -22,12 +22,11 @@ def flatten_struct(df: DataFrame, col: str) -> DataFrame:
 
 
 def project(df: DataFrame, *cols: str | Column, drop: Sequence[str] = (), **derived: Column) -> DataFrame:
-    """Select ``cols`` (all columns when none are given), add ``derived``
-    columns by name and drop ``drop``."""
-    out = df.select(*cols) if cols else df
-    if derived:
-        out = out.withColumns(derived)
-    return out.drop(*drop) if drop else out
+    """Select ``cols``, or else all columns but ``drop`` and those that are
+    derived anew, and then the ``derived`` columns by name.  These may use every
+    column of ``df``, also one that is left out."""
+    kept = cols or [F.col(f"`{c}`") for c in df.columns if c not in drop and c not in derived]
+    return df.select(*kept, *[value.alias(name) for name, value in derived.items()])
 
 
 def count_by(df: DataFrame, keys: Sequence[str], col: str | None = None, alias: str = "count") -> DataFrame:
