@@ -99,3 +99,17 @@ def test_a_false_claim_to_be_context_free_is_caught():
     assert len(list(render_turns(turns[:3], numbered, ()))) == 3
     with pytest.raises(ValueError, match="first 4 turns"):
         list(render_turns(turns, numbered, ()))
+
+
+def test_every_turn_is_rendered_after_all_turns_before_it():
+    rendered = []
+
+    def recorded(turns):
+        rendered.append("".join(text for _, text in turns))
+        return marked_turns(turns)
+
+    recorded.context_free = True
+    turns = [("user", "a"), ("assistant", "b"), ("user", "c")]
+    pieces = [piece for piece, *_ in render_turns(turns, recorded, ())]
+    assert {"a", "ab", "abc"} <= set(rendered)
+    assert "".join(pieces) == marked_turns(turns)
