@@ -47,10 +47,19 @@ class ActivityCounts:
             self.spark.sql(f"ALTER TABLE {quote_name(self.name)} ADD PARTITION (through_batch = {newest}) LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.name)
 
-    def report(self, users: DataFrame, countries: DataFrame) -> DataFrame:
-        """The activity report of every day counted so far."""
-        return activity_from_counts(self.spark.table(self.name), users, countries)
+    def report(self, users: DataFrame, countries: DataFrame, after_batch: int = -1) -> DataFrame:
+        """The activity report of every day counted so far, or only of the days
+        with events in batches after a given one."""
+        counts = self.spark.table(self.name)
+        if after_batch >= 0:
+            # One row for each calendar day at most, so every task can hold it.
+            days = counts.where(F.col("through_batch") > after_batch).select("date").distinct()
+            counts = counts.join(F.broadcast(days), "date", "left_semi")
+        return activity_from_counts(counts, users, countries)
 
-    def write_report(self, users: DataFrame, countries: DataFrame, path: str) -> None:
-        """Write that report, partitioned by date."""
-        write_days(self.report(users, countries), path)
+    def write_report(self, users: DataFrame, countries: DataFrame, path: str, after_batch: int = -1) -> None:
+        """Write that report, partitioned by date.
+
+        While users and countries stay as they are, the days of newly counted
+        batches are enough: the other days in ``path`` are left as they are."""
+        write_days(self.report(users, countries, after_batch), path)

@@ -145,6 +145,27 @@ def test_counts_are_kept_from_new_batches_only(spark, store):
     assert got == {(u, "Here" if u == "a" else None, d): 4 if d == DAYS[0] else 3 for u in ("a", "b", None) for d in DAYS[:2]}
 
 
+def test_only_report_days_with_new_counts_are_written(spark, store, tmp_path):
+    counts, path = ActivityCounts(spark, unique_name("counts"), store), tmp_path / "report"
+    users = spark.createDataFrame([("a", None, "DE", None)], USER_TABLE_SCHEMA)
+    countries = spark.createDataFrame([("DE", "Here")], "country_code string, country_name string")
+
+    def files() -> dict[str, set[str]]:
+        return {day.name: {f.name for f in day.glob("*.parquet")} for day in path.glob("date=*")}
+
+    counts.refresh()
+    counts.write_report(users, countries, str(path))
+    before, counted = files(), counts.counted_through()
+    store.append(spark.createDataFrame(batch(3)[:3], EVENT), 3)
+    counts.refresh()
+    counts.write_report(users, countries, str(path), after_batch=counted)
+    after = files()
+    assert [day for day in sorted(before) if after[day] != before[day]] == ["date=2026-01-01"]
+    columns = ["user_id", "country_name", "event_count", "date"]
+    whole = counts.report(users, countries).select(*columns).collect()
+    assert Counter(map(tuple, spark.read.parquet(str(path)).select(*columns).collect())) == Counter(map(tuple, whole))
+
+
 def test_row_groups_without_a_user_are_skipped(spark):
     # "user_m" lies between the users of the file, so only the Bloom filter rules it out.
     store = EventStore(spark, unique_name("events"))
