@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimstream.llm.bloom import possible
 from dimstream.llm.storage import stored
 from dimstream.llm.words import bytes_of, in_groups, words_of
 
@@ -227,10 +228,11 @@ def good_documents(
 ) -> DataFrame:
     """The documents that ``score_quality`` predicts to be good.
 
-    Only labelled documents are measured to learn from.  The others meet the
-    model where they are read, so no text is shuffled."""
-    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col)).distinct()
-    learnt_from = docs.where(~held_out(F.col(id_col))).join(known, id_col, "left_semi")
+    Only labelled documents, and few others, are measured to learn from.  All
+    meet the model where they are read, so no text is shuffled however many
+    labels there are."""
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).try_cast(docs.schema[id_col].dataType))
+    learnt_from = possible(docs.where(~held_out(F.col(id_col))), known.toDF(id_col), id_col)
     stats = stored(document_statistics(learnt_from, id_col, text_col), "document_statistics")
     shared = docs.sparkSession.sparkContext.broadcast(_fit_on_labels(stats, labels, id_col, label_col))
 

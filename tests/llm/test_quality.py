@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from dimstream.llm import quality
 from dimstream.llm.quality import STATISTICS, fit_quality, good_documents, isotonic, score_quality, statistics_of
 
 
@@ -83,3 +84,25 @@ def test_good_documents_are_those_predicted(spark):
     assert got.columns == docs.columns
     assert {r.doc_id for r in got.collect()} == good and set(range(2, 22)) <= good and not good & set(range(22, 42))
     assert good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_good_documents_shuffle_no_texts_with_many_labels(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "plain words" if i % 2 else "BAD!! BAD!!") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 60, 3)], "doc_id int, quality int")
+    plans, rows, stored = [], [], quality.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        rows.append(stored(df, name))
+        return rows[-1]
+
+    monkeypatch.setattr(quality, "stored", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with labels too many to send to every task
+    try:
+        assert {r.doc_id for r in good_documents(docs, labels).collect()} == set(range(1, 60, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    learnt_from = {i for i in range(0, 60, 3) if zlib.crc32(str(i).encode()) % 5}
+    assert {r.id for r in rows[0].collect()} >= learnt_from
