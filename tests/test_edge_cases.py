@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstream.functions.csv_text import csv_fields
-from dimstream.functions.json_text import iso_date, iso_timestamp
+from dimstream.functions.json_text import JsonField, iso_date, iso_timestamp, read_json_fields
 from dimstream.functions.messages import decode_messages, encode_events, message_rejects, utc_date
 from dimstream.operators.basic import count_by, flatten_struct, preview, row_count, sql_over
 from dimstream.operators.merge import DuplicateKeyError, change_log, upsert_if_changed, upsert_if_newer
@@ -469,3 +469,13 @@ def test_funnel_needs_the_steps_in_order(spark):
     )
     got = [tuple(r) for r in purchase_funnel(events).orderBy("date").collect()]
     assert got == [(dt.date(2026, 1, 1), 3, 2, 1), (dt.date(2026, 1, 2), 0, 0, 0)]
+
+
+def test_text_after_a_deeply_nested_object(spark):
+    # Made-up records: one object four levels deep, alone or with more text after it.
+    deep = '{"a": {"b": {"c": {"d": ["}", {}]}}}}'
+    after = ["", " \n", " {}", "}", "] {}", "} {}", "}} {}", ", {}", ', "x": {}', ", 'x': {}", "], {}", '}, "x": {}', "], [{}", "}, {}"]
+    lines = spark.createDataFrame([(i, deep + rest) for i, rest in enumerate(after)], "i int, line string")
+    read = read_json_fields(lines, "line", [JsonField("a", "$.a", "object")])
+    assert {r.i for r in read.where("json_ok and a").collect()} == {0, 1}
+    assert read.where("not json_ok and a is null").count() == len(after) - 2
